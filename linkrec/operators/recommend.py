@@ -62,7 +62,7 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: flo
 def score_interactions(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """``user_id, page_id, prediction`` for pairs whose user and page the model knows."""
     scored = model.setColdStartStrategy("drop").transform(pairs.select("user_id", "page_id"))
-    return scored.select("user_id", "page_id", "prediction")
+    return scored.select(F.col("user_id").cast("bigint"), F.col("page_id").cast("bigint"), "prediction")
 
 
 def _rec_ids(recs: DataFrame) -> DataFrame:
