@@ -90,14 +90,14 @@ def read_revisions_tsv(spark: SparkSession, path: str) -> DataFrame:
     checked = F.when(
         F.size(f) != len(TSV_COLUMNS),
         F.raise_error(F.concat(F.lit("malformed revision line, expected 8 tab-separated fields: "), F.col("value"))),
-    ).otherwise(f[0])
+    ).otherwise(F.get(f, 0))
     return lines.select(
         _tsv_number(checked).alias("user_id"),
-        f[1].alias("user_name"),
-        _tsv_number(f[2]).alias("page_id"),
-        f[3].alias("page_title"),
-        F.when(f[4] == "True", True).when(f[4] == "False", False).alias("minor"),
-        f[5].alias("comment"),
-        _tsv_number(f[6]).alias("bytes"),
-        F.timestamp_seconds(_tsv_number(f[7])).alias("ts"),
+        F.get(f, 1).alias("user_name"),
+        _tsv_number(F.get(f, 2)).alias("page_id"),
+        F.get(f, 3).alias("page_title"),
+        F.when(F.get(f, 4) == "True", True).when(F.get(f, 4) == "False", False).alias("minor"),
+        F.get(f, 5).alias("comment"),
+        _tsv_number(F.get(f, 6)).alias("bytes"),
+        F.timestamp_seconds(_tsv_number(F.get(f, 7))).alias("ts"),
     )
