@@ -108,7 +108,10 @@ def popularity_ranking_inputs(histories: DataFrame, k: int = 100) -> DataFrame:
     items = histories.select("user_id", F.posexplode("page_ids").alias("pos", "page_id"),
                              F.size("page_ids").alias("n"))
     train = items.where((F.col("n") < 2) | (F.col("pos") < F.col("n") - 1))
-    popularity = train.groupBy("page_id").agg(F.count_distinct("user_id").alias("users"))
+    # Distinct (page, user) pairs shuffle on both keys, then per-page counts combine
+    # map-side, so a page edited by a large share of users does not load one task.
+    popularity = train.select("page_id", "user_id").distinct().groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("users"))
     top = popularity.orderBy(F.desc("users"), F.asc("page_id")).limit(k)
     top_list = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("users"), F.col("page_id"))))["page_id"])
     held = histories.where(F.size("page_ids") >= 2)

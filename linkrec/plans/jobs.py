@@ -209,10 +209,13 @@ def edit_history_job_from_tsv(spark: SparkSession, revisions_path: str, output:
 
 def recommender_job(spark: SparkSession, histories_path: str, rank: int = 10, max_iter: int = 10,
                     reg_param: float = 0.1, alpha: float = 1.0, test_fraction: float = 0.1, seed: int = 42,
-                    k: int = 100, ks=(50, 100)) -> JobResult:
+                    k: int = 100, ks=(50, 100), factors_out: str | None = None,
+                    mode: str = "errorifexists") -> JobResult:
     """Train implicit ALS on stored histories and report ranking metrics on held-out pairs.
 
-    Output: ``metric, value`` for precision at each k, MAP, recall and NDCG at each k.
+    Output: ``metric, value`` for precision at each k, MAP, recall and NDCG at each k. With
+    ``factors_out`` the user and item factors are written as ``id f1 ... fN`` lines under
+    ``factors_out/users`` and ``factors_out/items``.
     """
     checkpoint_root(spark)
     split = recommend.split_interactions(recommend.interactions(read_histories(spark, histories_path)),
@@ -221,4 +224,9 @@ def recommender_job(spark: SparkSession, histories_path: str, rank: int = 10, ma
     test = split.where(F.col("is_test"))
     model = recommend.fit_als(train, rank, max_iter, reg_param, alpha, seed)
     recs = recommend.recommend(model, test, k)
-    return JobResult(metrics.ranking_metrics(recommend.ranking_inputs(recs, test), ks))
+    paths = {}
+    if factors_out:
+        sinks.write_factors(model.userFactors, f"{factors_out}/users", mode)
+        sinks.write_factors(model.itemFactors, f"{factors_out}/items", mode)
+        paths = {"user_factors": f"{factors_out}/users", "item_factors": f"{factors_out}/items"}
+    return JobResult(metrics.ranking_metrics(recommend.ranking_inputs(recs, test), ks), paths)
