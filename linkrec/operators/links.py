@@ -118,3 +118,22 @@ def article_topics(pages: DataFrame, categorylinks: DataFrame, title_mode: str =
     talks = select_pages(pages, TALK_NS).select(F.col("page_id").alias("talk_id"), title_key("title", title_mode).alias("key"))
     arts = select_pages(pages, ARTICLE_NS).select("page_id", title_key("title", title_mode).alias("key"))
     return talks.join(labels, "talk_id").join(arts, "key").select("page_id", "category")
+
+
+def double_redirects(redirects: DataFrame, pages: DataFrame) -> DataFrame:
+    """``page_id, middle_id, final_id``: redirects whose target article is itself a redirect.
+
+    Links through such a chain land on the middle page, since redirects are followed one
+    hop. ``final_id`` is where the middle redirect leads, null when its target is missing.
+    """
+    hops = resolve_redirects(redirects, pages)
+    redirect_ids = select_pages(pages, ARTICLE_NS).where(F.col("is_redirect")).select(F.col("page_id").alias("middle_id"))
+    chained = hops.select("page_id", F.col("target_id").alias("middle_id")).join(redirect_ids, "middle_id", "left_semi")
+    onward = hops.select(F.col("page_id").alias("middle_id"), F.col("target_id").alias("final_id"))
+    return chained.join(onward, "middle_id", "left").select("page_id", "middle_id", "final_id")
+
+
+def orphan_articles(pagelinks: DataFrame, pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """``page_id, title``: non-redirect articles that no resolved article link reaches."""
+    targets = article_graph(pagelinks, pages, redirects).select(F.col("dst").alias("page_id"))
+    return non_redirect_articles(pages).join(targets, "page_id", "left_anti")

@@ -77,6 +77,19 @@ WHERE a.ns = 0 AND starts_with(c.category, 'WikiProject') AND ends_with(c.catego
 
 STRIPPED_PAGE_TITLES_SQL = f"SELECT page_id, {_strip_sql('title')} AS stripped FROM en_page"
 
+DOUBLE_REDIRECTS_SQL = f"""
+WITH hops AS ({RESOLVED_REDIRECTS_SQL})
+SELECT h.page_id, h.target_id AS middle_id, n.target_id AS final_id FROM hops h
+JOIN en_page m ON m.page_id = h.target_id AND m.ns = 0 AND m.is_redirect > 0
+LEFT JOIN hops n ON n.page_id = h.target_id
+"""
+
+ORPHAN_ARTICLES_SQL = f"""
+WITH e AS ({ARTICLE_EDGES_SQL})
+SELECT page_id, title FROM en_page p WHERE ns = 0 AND is_redirect = 0
+AND NOT EXISTS (SELECT 1 FROM e WHERE e.dst = p.page_id)
+"""
+
 
 def degrees_sql(edges: str) -> str:
     """DuckDB degrees of the edge relation ``edges`` (a table name or a parenthesised query)."""
@@ -179,6 +192,17 @@ def stripped_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pages(spark, tables_dir).select("page_id", stripped_title("title").alias("stripped"))
 
 
+def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redirects pointing at another redirect, with where the chain continues."""
+    return links.double_redirects(redirects_table(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-redirect articles that no resolved article link reaches."""
+    return links.orphan_articles(pagelinks_table(spark, tables_dir), _pages(spark, tables_dir),
+                                 redirects_table(spark, tables_dir))
+
+
 def article_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertex and edge counts of the resolved article graph."""
     return graph.graph_size(article_edges(spark, tables_dir))

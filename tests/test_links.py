@@ -67,3 +67,12 @@ def test_title_functions(spark):
     assert got[-1].c == ""
     spaced = spark.createDataFrame([("a b (c)",)], "t string")
     assert spaced.select(clean_title("t", "stripped")).first()[0] == "a_b_c"
+
+
+def test_double_redirects_and_orphans(tables):
+    pages, redirects, pagelinks, _ = tables
+    chains = sorted(tuple(r) for r in links.double_redirects(redirects, pages).collect())
+    # BB -> B -> Beta; Gamma_x -> Gamma_(x) is a plain redirect to an article.
+    assert chains == [(5, 4, 2)]
+    orphans = sorted(r.page_id for r in links.orphan_articles(pagelinks, pages, redirects).collect())
+    assert orphans == [10]
