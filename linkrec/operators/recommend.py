@@ -43,14 +43,16 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: flo
             seed: int = 42, num_blocks: int | None = None) -> ALSModel:
     """Implicit-preference ALS on ``user_id, page_id, rating``.
 
-    ``num_blocks`` sets user and item blocks (default: the session's shuffle partitions, so
-    the factor shuffles grow with the cluster). Iterations checkpoint to the session's
+    ``num_blocks`` sets user and item blocks (default: the smaller of the session's shuffle
+    partitions and the cluster's default parallelism, so the factor shuffles grow with the
+    cluster without fragmenting small inputs). Iterations checkpoint to the session's
     checkpoint folder every 5 rounds to bound lineage.
     """
     check_int_ids(train)
     spark = train.sparkSession
     checkpoint_root(spark)
-    blocks = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = num_blocks or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                      spark.sparkContext.defaultParallelism))
     als = ALS(
         userCol="user_id", itemCol="page_id", ratingCol="rating", implicitPrefs=True, rank=rank,
         maxIter=max_iter, regParam=reg_param, alpha=alpha, seed=seed, coldStartStrategy="drop",

@@ -17,11 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the setting is absent (a local run or a test) is a fresh local folder
     created and registered, so that ``DataFrame.checkpoint`` and ALS checkpoints work.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="linkrec-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
