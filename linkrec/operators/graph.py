@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrec.operators.skew import DEFAULT_SUPPORT, frequent_values_of, split_hot_join
+
 DEFAULT_MAX_RATE = 20
 
 
@@ -56,22 +58,25 @@ def surviving_vertices(degrees: DataFrame, max_rate: int = DEFAULT_MAX_RATE) ->
     return degrees.where((F.col("in_degree") > 0) & (F.col("out_degree") > 0) & (F.col("out_rate") <= max_rate))
 
 
-def clean_graph(edges: DataFrame, max_rate: int = DEFAULT_MAX_RATE) -> tuple[DataFrame, DataFrame]:
+def clean_graph(edges: DataFrame, max_rate: int = DEFAULT_MAX_RATE,
+                hot_support: float | None = DEFAULT_SUPPORT) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)`` after one pass of cleaning on the original degrees.
 
     ``vertices`` are the survivors with their original degrees (a survivor may be left
     without edges); ``edges`` are the input edges, repeats kept, with both ends surviving.
     The survivor set is keyed like the degree aggregation, so the two semi joins shuffle
-    only the edge side.
+    only the edge side. Hub vertices holding more than ``hot_support`` of the edge ends
+    are matched against a broadcast of their (at most one) survivor rows.
     """
     vertices = surviving_vertices(vertex_degrees(edges), max_rate)
     ids = vertices.select("id")
-    kept = (
-        edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        .select("src", "dst")
-    )
-    return vertices, kept
+    hot_src = hot_dst = None
+    if hot_support is not None and not edges.isStreaming:
+        hot = frequent_values_of(edges, ["src", "dst"], hot_support)
+        hot_src, hot_dst = hot["src"], hot["dst"]
+    by_src = split_hot_join(edges, ids.withColumnRenamed("id", "src"), "src", "left_semi", hot_src)
+    kept = split_hot_join(by_src, ids.withColumnRenamed("id", "dst"), "dst", "left_semi", hot_dst)
+    return vertices, kept.select("src", "dst")
 
 
 def clean_graph_counts(edges: DataFrame, max_rate: int = DEFAULT_MAX_RATE) -> DataFrame:

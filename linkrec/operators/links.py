@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrec.functions.titles import check_mode, stripped_title, title_key
+from linkrec.operators.skew import DEFAULT_SUPPORT, frequent_values, split_hot_join
 
 ARTICLE_NS = 0
 TALK_NS = 1
@@ -90,15 +91,24 @@ def title_index(pages: DataFrame, redirects: DataFrame, title_mode: str = "exact
     return index
 
 
-def article_graph(pagelinks: DataFrame, pages: DataFrame, redirects: DataFrame, title_mode: str = "exact") -> DataFrame:
+def article_graph(pagelinks: DataFrame, pages: DataFrame, redirects: DataFrame, title_mode: str = "exact",
+                  hot_support: float | None = DEFAULT_SUPPORT) -> DataFrame:
     """``src, dst``: article links with titles resolved to article ids through one redirect hop.
 
     ``src`` is neither checked nor resolved. Links to missing titles drop; self-loops and
     repeated edges (two titles leading to one article) stay.
+
+    Titles linked from more than ``hot_support`` of the links are found in one pass and
+    joined against a broadcast of their index rows (one per title), so the most linked
+    article does not load one task; ``None`` (and any streaming input) leaves the split
+    to adaptive execution.
     """
     links = article_links(pagelinks).select("src", title_key("title", title_mode).alias("key"))
     index = title_index(pages, redirects, title_mode).select(F.col("title").alias("key"), F.col("page_id").alias("dst"))
-    return links.join(index, "key").select("src", "dst")
+    hot = None
+    if hot_support is not None and not links.isStreaming:
+        hot = frequent_values(links, "key", hot_support)
+    return split_hot_join(links, index, "key", "inner", hot).select("src", "dst")
 
 
 def article_topics(pages: DataFrame, categorylinks: DataFrame, title_mode: str = "exact",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrec.functions.titles import stripped_title
 from linkrec.operators import graph, links, sampling
 from linkrec.plans import jobs
-from linkrec.session import scratch_path
+from linkrec.session import checkpoint_root, scratch_path
 from linkrec.sources.edges import read_edge_list
 from linkrec.sources.tables import categorylinks_table, pagelinks_table, pages_table, redirects_table
 
@@ -142,6 +142,13 @@ def article_edges(spark: SparkSession, tables_dir: str, title_mode: str = "exact
                                redirects_table(spark, tables_dir), title_mode)
 
 
+def _materialized_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article edges checkpointed to the shared folder, for operators that read them
+    several times (degrees, hot-vertex detection, both cleaning joins)."""
+    checkpoint_root(spark)
+    return article_edges(spark, tables_dir).checkpoint()
+
+
 def article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles (namespace 0) of the main wiki, redirects included, with a boolean redirect flag."""
     return links.article_pages(_pages(spark, tables_dir))
@@ -224,14 +231,14 @@ def clean_article_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the written edge list read back.
     """
     out = scratch_path(spark, "clean-article-graph")
-    _, kept = graph.clean_graph(article_edges(spark, tables_dir))
+    _, kept = graph.clean_graph(_materialized_edges(spark, tables_dir))
     jobs.write_edges(kept, out)
     return read_edge_list(spark, out)
 
 
 def article_neighborhood_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """50 neighbourhood samples per vertex of the cleaned article graph (4 rounds, seed 42)."""
-    _, kept = graph.clean_graph(article_edges(spark, tables_dir))
+    _, kept = graph.clean_graph(_materialized_edges(spark, tables_dir))
     return sampling.sample_neighborhoods(kept)
 
 

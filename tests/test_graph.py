@@ -98,3 +98,14 @@ def test_sampling_with_split_hubs_and_repeated_edges(spark):
     one = sampling.sample_neighborhoods(e, 2000, 1, 3, bucket_rows=4, copy_chunk=5).where("id = 0").first().samples
     share_1 = sum(1 for s in one if s == 1) / len(one)
     assert abs(share_1 - 31 / 70) < 0.06
+
+
+def test_hub_lookups_do_not_change_samples(spark):
+    # A star: vertex 0 touches every edge, so it is a hub at any support.
+    edge_list = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59)]
+    e = frame(spark, edge_list, EDGE_SCHEMA)
+    split = {r.id: r.samples for r in sampling.sample_neighborhoods(e, 10, 3, 5, hot_support=0.1).collect()}
+    plain = {r.id: r.samples for r in sampling.sample_neighborhoods(e, 10, 3, 5, hot_support=None).collect()}
+    assert split == plain
+    vertices, _ = sampling.numbered_adjacency(e)
+    assert sampling.hub_vertices(vertices, 0.1) == [0]
