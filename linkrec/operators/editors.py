@@ -18,6 +18,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrec.session import checkpoint_root
+
 # The default cutoff: revisions must be strictly later than 1 February 2015, 00:00 UTC.
 DEFAULT_MIN_DATE = datetime(2015, 2, 1, tzinfo=timezone.utc)
 DEFAULT_MIN_BYTES = 50
@@ -109,7 +111,11 @@ def approx_heavy_editors(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, rs
 
 
 def drop_heavy_editors(revs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Rows of ``revs`` whose user is not in ``heavy`` (a left anti join on ``user_id``)."""
+    """Rows of ``revs`` whose user is not in ``heavy`` (a left anti join on ``user_id``).
+
+    The heavy-editor set is small next to the revisions, so adaptive execution broadcasts
+    it at run time and the revisions, hot editors included, are not shuffled for the join.
+    """
     return revs.join(heavy.select("user_id"), "user_id", "left_anti")
 
 
@@ -118,9 +124,18 @@ def _collect_history(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(ordered["page_id"].alias("page_ids"))
 
 
-def light_first_edits(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """First edits of users with at most ``max_pages`` distinct pages."""
+def light_first_edits(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, materialize: bool = True) -> DataFrame:
+    """First edits of users with at most ``max_pages`` distinct pages.
+
+    With ``materialize`` the (user, page) first edits are written once to the checkpoint
+    folder: the heavy-editor count and the anti join both read that much smaller table
+    instead of scanning and shuffling the revisions twice, and a lost executor resumes
+    from it rather than from the revisions.
+    """
     pairs = first_edits(revs)
+    if materialize and not revs.isStreaming:
+        checkpoint_root(revs.sparkSession)
+        pairs = pairs.checkpoint()
     heavy = pages_per_user(pairs).where(F.col("n_pages") > max_pages)
     return drop_heavy_editors(pairs, heavy)
 

@@ -74,7 +74,7 @@ def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = e
         "user_id", "page_id").agg(F.min("first_ts").alias("first_ts"))
     counts = editors.pages_per_user(merged)
     heavy_now = counts.where(F.col("n_pages") > max_pages).select("user_id")
-    light = merged.join(heavy_now, "user_id", "left_anti")
+    light = editors.drop_heavy_editors(merged, heavy_now)
     updated = light.groupBy("user_id").agg(
         F.lit(False).alias("heavy"), F.sort_array(F.collect_list(F.struct("first_ts", "page_id"))).alias("pages"))
     marked = heavy_now.select("user_id", F.lit(True).alias("heavy"),
