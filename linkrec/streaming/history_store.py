@@ -1,20 +1,25 @@
-"""A versioned editor-history table that new revisions can be merged into.
+"""A bucketed, versioned editor-history table that new revisions can be merged into.
 
 Histories need each page's first-edit time to absorb late rows, so the store keeps, per
 user, ``pages`` as ``array<struct<first_ts, page_id>>`` sorted by time, plus a ``heavy``
 flag. A user with more than ``max_pages`` distinct pages is marked heavy and loses the
 list: distinct-page counts only grow, so a heavy user never comes back.
 
-A merge pre-aggregates the new revisions to one row per (user, page), touches only the
-users present in them, and writes the result as a new version folder ``v=<n>`` next to
-the old ones. Readers take the newest complete version, so a failed merge leaves the
-previous version in place, and merging the same revisions again gives the same content:
-the merged state equals a full rebuild over every revision seen.
+Users are hashed into ``n_buckets`` buckets. A merge pre-aggregates the new revisions to
+one row per (user, page), reads only the buckets holding the touched users, and writes
+those buckets again into a fresh data folder; untouched buckets are not read or copied.
+A version is a small manifest (one row per bucket: its current folder) written after the
+data, so readers always see a complete version, a failed merge leaves the previous one in
+place, and merging the same revisions again gives the same content. The merged state
+equals a full rebuild over every revision seen.
+
+Layout under the store root: ``manifest/v=<n>/`` and ``data/<n>-<id>/bucket=<b>/``.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +27,9 @@ from pyspark.sql import functions as F
 from linkrec.operators import editors
 
 STORE_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
+MANIFEST_SCHEMA = "bucket int, n_buckets int, path string"
+USERS_PER_BUCKET = 500_000
+MAX_BUCKETS = 4096
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -31,9 +39,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _root(root: str) -> str:
+    return root.rstrip("/")
+
+
+def user_bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(n_buckets)).cast("int")
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions (folders with a ``_SUCCESS`` marker) under ``root``, oldest first."""
-    fs, p = _fs(spark, root)
+    """Complete versions (manifests with a ``_SUCCESS`` marker), oldest first."""
+    fs, p = _fs(spark, f"{_root(root)}/manifest")
     if not fs.exists(p):
         return []
     found = []
@@ -44,12 +60,30 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the store, or an empty store."""
+def read_manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, str], int | None]:
+    """``(version, {bucket: folder}, n_buckets)`` of the newest version; version 0 when empty.
+
+    The manifest has at most one row per bucket, so it is read to the driver.
+    """
     vs = versions(spark, root)
     if not vs:
+        return 0, {}, None
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{_root(root)}/manifest/v={vs[-1]:08d}").collect()
+    n = {r.n_buckets for r in rows}
+    return vs[-1], {r.bucket: r.path for r in rows}, (n.pop() if n else None)
+
+
+def _read_buckets(spark: SparkSession, paths) -> DataFrame:
+    paths = list(paths)
+    if not paths:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{root.rstrip('/')}/v={vs[-1]:08d}")
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of the store, or an empty store."""
+    _, manifest, _ = read_manifest(spark, root)
+    return _read_buckets(spark, manifest.values())
 
 
 def store_histories(store: DataFrame) -> DataFrame:
@@ -84,16 +118,35 @@ def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = e
 
 
 def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES,
-                     **filter_options) -> int:
+                     n_buckets: int | None = None, **filter_options) -> int:
     """Merge raw revisions into the store at ``root``; returns the new version number.
 
     ``filter_options`` go to :func:`linkrec.operators.editors.filter_revisions`
-    (``min_date``, ``min_bytes``, ``minor``).
+    (``min_date``, ``min_bytes``, ``minor``). ``n_buckets`` applies when the store is
+    created; by default it is sized from the first batch at about ``USERS_PER_BUCKET``
+    users per bucket. Give it explicitly for a store that will grow far beyond its first batch.
     """
+    root = _root(root)
+    version, manifest, existing = read_manifest(spark, root)
     kept = editors.filter_revisions(revisions, distinct=False, **filter_options)
-    new_pairs = editors.first_edits(kept)
-    vs = versions(spark, root)
-    nxt = (vs[-1] if vs else 0) + 1
-    merged = merge_first_edits(read_store(spark, root), new_pairs, max_pages)
-    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={nxt:08d}")
-    return nxt
+    pairs = editors.first_edits(kept).persist()
+    if existing:
+        n_buckets = existing
+    elif not n_buckets:
+        users = pairs.agg(F.approx_count_distinct("user_id")).first()[0] or 0
+        n_buckets = int(min(MAX_BUCKETS, max(1, -(-users // USERS_PER_BUCKET))))
+    new_pairs = pairs.withColumn("bucket", user_bucket(n_buckets))
+    touched = sorted(r.bucket for r in new_pairs.select("bucket").distinct().collect())
+    current = _read_buckets(spark, [manifest[b] for b in touched if b in manifest])
+    merged = merge_first_edits(current, new_pairs.drop("bucket"), max_pages).withColumn("bucket", user_bucket(n_buckets))
+    data = f"{root}/data/{version + 1:08d}-{uuid.uuid4().hex[:12]}"
+    if touched:
+        # One writer per bucket: a bucket's folder holds one file per merge.
+        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(data)
+    pairs.unpersist()
+    for b in touched:
+        manifest[b] = f"{data}/bucket={b}"
+    rows = [(b, n_buckets, path) for b, path in sorted(manifest.items())]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{root}/manifest/v={version + 1:08d}")
+    return version + 1

@@ -74,3 +74,15 @@ def test_history_job_writes_json_and_counts(spark, revs, tmp_out):
     assert {r.name: r.n for r in result.counts.collect()} == {"kept_revisions": 8, "heavy_editors": 1}
     with pytest.raises(Exception):
         jobs.edit_history_job(revs, f"{tmp_out}/h")
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_out):
+    store = f"{tmp_out}/bucketed"
+    history_store.upsert_histories(spark, store, spark.createDataFrame(REVISIONS, SCHEMA), 3, n_buckets=64)
+    _, before, n = history_store.read_manifest(spark, store)
+    late = [rev(50, 7, "Ann", 9, False, 90, 1451600000)]
+    history_store.upsert_histories(spark, store, spark.createDataFrame(late, SCHEMA), 3, n_buckets=8)
+    version, after, n_after = history_store.read_manifest(spark, store)
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert version == 2 and n == n_after == 64 and len(changed) == 1
+    assert hist(history_store.read_histories_store(spark, store)) == {7: [9, 2, 1], 9: [2, 4], 10: [1, 2, 3]}
