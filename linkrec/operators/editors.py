@@ -110,12 +110,16 @@ def approx_heavy_editors(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, rs
     return est.where(F.col("n_pages") > max_pages)
 
 
-def drop_heavy_editors(revs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Rows of ``revs`` whose user is not in ``heavy`` (a left anti join on ``user_id``).
+def drop_heavy_editors(revs: DataFrame, heavy: DataFrame | None = None,
+                       max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Rows of ``revs`` whose user is not a heavy editor (a left anti join on ``user_id``).
 
-    The heavy-editor set is small next to the revisions, so adaptive execution broadcasts
-    it at run time and the revisions, hot editors included, are not shuffled for the join.
+    ``heavy`` defaults to :func:`heavy_editors` of ``revs`` with ``max_pages``. The
+    heavy-editor set is small next to the revisions, so adaptive execution broadcasts it at
+    run time and the revisions, hot editors included, are not shuffled for the join.
     """
+    if heavy is None:
+        heavy = heavy_editors(revs, max_pages)
     return revs.join(heavy.select("user_id"), "user_id", "left_anti")
 
 

@@ -83,14 +83,19 @@ def map_languages(pairs: DataFrame, left_pages: DataFrame, right_pages: DataFram
     return keyed.join(left, "lk").join(right, "rk").select("entity_id", "left_id", "right_id")
 
 
-def unmatched_titles(pairs: DataFrame, right_pages: DataFrame, fraction: float | None = None, seed: int = 42) -> DataFrame:
-    """Pairs whose right title names no non-redirect article of the right wiki (exact titles).
+def unmatched_titles(pairs: DataFrame, right_pages: DataFrame, fraction: float | None = None, seed: int = 42,
+                     title_mode: str = "exact") -> DataFrame:
+    """Pairs whose right title names no non-redirect article of the right wiki.
 
     With ``fraction`` each unmatched row is kept independently with that probability, by a
-    seeded hash of its entity id, for manual inspection.
+    seeded hash of its entity id, for manual inspection. ``title_mode="stripped"`` compares
+    the stripped forms, as the stripped mapping does.
     """
-    targets = non_redirect_articles(right_pages).select(F.col("title").alias("right_title"))
-    out = pairs.join(targets, "right_title", "left_anti").select("entity_id", "left_title", "right_title")
+    check_mode(title_mode)
+    page_key = F.col("title") if title_mode == "exact" else stripped_title("title")
+    targets = non_redirect_articles(right_pages).select(page_key.alias("rk")).where(F.col("rk").isNotNull())
+    keyed = pairs.withColumn("rk", _sitelink_key(F.col("right_title"), title_mode))
+    out = keyed.join(targets, "rk", "left_anti").select("entity_id", "left_title", "right_title")
     if fraction is not None:
         out = out.where(uniform(seed, F.col("entity_id")) < fraction)
     return out

@@ -31,6 +31,12 @@ def split_interactions(df: DataFrame, test_fraction: float = 0.1, seed: int = 42
     return df.withColumn("is_test", uniform(seed, F.col("user_id"), F.col("page_id")) < test_fraction)
 
 
+def train_test(df: DataFrame, test_fraction: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``: the two sides of :func:`split_interactions`, without the flag."""
+    split = split_interactions(df, test_fraction, seed)
+    return split.where(~F.col("is_test")).drop("is_test"), split.where(F.col("is_test")).drop("is_test")
+
+
 def check_int_ids(df: DataFrame, cols=("user_id", "page_id")) -> None:
     """Fail unless every id fits in a 32-bit signed integer, which ALS requires."""
     row = df.agg(*[F.max(F.abs(F.col(c))).alias(c) for c in cols]).first()

@@ -86,3 +86,8 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_out):
     changed = {b for b in after if after[b] != before.get(b)}
     assert version == 2 and n == n_after == 64 and len(changed) == 1
     assert hist(history_store.read_histories_store(spark, store)) == {7: [9, 2, 1], 9: [2, 4], 10: [1, 2, 3]}
+
+
+def test_drop_heavy_editors_defaults(revs):
+    kept = editors.filter_revisions(revs)
+    assert sorted({r.user_id for r in editors.drop_heavy_editors(kept, max_pages=2).collect()}) == [7, 9]

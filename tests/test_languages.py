@@ -42,3 +42,11 @@ def test_site_names_must_end_in_wiki(inputs):
         jobs.language_mapping_job(left, right, items, None, left_site="enwikiquote2")
     result = jobs.language_mapping_job(left, right, items, None)
     assert {r.name: r.n for r in result.counts.collect()} == {"title_pairs": 4, "target_articles": 3}
+
+
+def test_unmatched_in_stripped_mode(inputs):
+    left, right, items = inputs
+    pairs = languages.title_pairs(items)
+    # Гамма х strips to the same key as the article Гамма_(х), so it is matched there.
+    got = [r.entity_id for r in languages.unmatched_titles(pairs, right, title_mode="stripped").orderBy("entity_id").collect()]
+    assert got == ["Q2"]

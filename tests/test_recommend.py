@@ -53,3 +53,12 @@ def test_popularity_baseline(spark):
     got = {r.user_id: (list(r.recommended), list(r.actual)) for r in recommend.popularity_ranking_inputs(hist).collect()}
     # Training pairs: 1->5, 1->6, 2->6, 3->9; page 6 has two users.
     assert got == {1: ([6, 5, 9], [7]), 2: ([6, 5, 9], [5])}
+
+
+def test_train_test_partition_the_input(spark):
+    df = spark.range(0, 500).select(F.col("id").alias("user_id"), (F.col("id") % 37).alias("page_id"),
+                                    F.lit(1.0).alias("rating"))
+    train, test = recommend.train_test(df, 0.1, 7)
+    assert train.count() + test.count() == 500
+    assert train.join(test, ["user_id", "page_id"]).count() == 0
+    assert "is_test" not in train.columns
