@@ -1,6 +1,7 @@
 """Command line: ``python -m linkrec <job> [options]`` (or through ``spark-submit``).
 
-Each job reads its inputs, writes its outputs and prints the counts it reports.
+Each job reads its inputs, writes its outputs and prints the counts it reports. An
+existing output path is never replaced: the job fails instead.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from linkrec.sources.wikidata import read_flat_sitelinks, read_wikidata_sitelink
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="linkrec", description=__doc__)
-    p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     sub = p.add_subparsers(dest="job", required=True)
 
     a = sub.add_parser("article-graph", help="link graph and topic labels from SQL dumps")
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
-    mode = "overwrite" if args.overwrite else "errorifexists"
+    mode = "errorifexists"
     result = None
     if args.job == "article-graph":
         result = jobs.article_graph_job_from_dumps(

@@ -13,7 +13,7 @@ data, so readers always see a complete version, a failed merge leaves the previo
 place, and merging the same revisions again gives the same content. The merged state
 equals a full rebuild over every revision seen.
 
-Layout under the store root: ``manifest/v=<n>/`` and ``data/<n>-<id>/bucket=<b>/``.
+Layout under the store root: ``manifest/v=<n>-<id>/`` and ``data/<n>-<id>/bucket=<b>/``.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ STORE_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: time
 MANIFEST_SCHEMA = "bucket int, n_buckets int, path string"
 USERS_PER_BUCKET = 500_000
 MAX_BUCKETS = 4096
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,17 +47,27 @@ def user_bucket(n_buckets: int):
     return F.pmod(F.xxhash64(F.col("user_id")), F.lit(n_buckets)).cast("int")
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions (manifests with a ``_SUCCESS`` marker), oldest first."""
+def _manifests(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete manifests (folders with a ``_SUCCESS`` marker) by version number.
+
+    Each merge writes its manifest under a fresh name, so a merge that failed while writing
+    it leaves an incomplete folder that is ignored and never reused. One writer at a time
+    is assumed.
+    """
     fs, p = _fs(spark, f"{_root(root)}/manifest")
     if not fs.exists(p):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
         if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+            found[int(m.group(1))] = status.getPath().toString()
+    return found
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions, oldest first."""
+    return sorted(_manifests(spark, root))
 
 
 def read_manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, str], int | None]:
@@ -65,12 +75,13 @@ def read_manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, str],
 
     The manifest has at most one row per bucket, so it is read to the driver.
     """
-    vs = versions(spark, root)
-    if not vs:
+    found = _manifests(spark, root)
+    if not found:
         return 0, {}, None
-    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{_root(root)}/manifest/v={vs[-1]:08d}").collect()
+    latest = max(found)
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(found[latest]).collect()
     n = {r.n_buckets for r in rows}
-    return vs[-1], {r.bucket: r.path for r in rows}, (n.pop() if n else None)
+    return latest, {r.bucket: r.path for r in rows}, (n.pop() if n else None)
 
 
 def _read_buckets(spark: SparkSession, paths) -> DataFrame:
@@ -148,5 +159,5 @@ def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_p
         manifest[b] = f"{data}/bucket={b}"
     rows = [(b, n_buckets, path) for b, path in sorted(manifest.items())]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/manifest/v={version + 1:08d}")
+        f"{root}/manifest/v={version + 1:08d}-{uuid.uuid4().hex[:12]}")
     return version + 1

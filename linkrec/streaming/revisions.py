@@ -13,6 +13,8 @@ rather than on the JVM heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,8 +66,10 @@ def heavy_editor_stream_job(spark: SparkSession, source: str, output: str, check
     """Maintain each editor's distinct-page count and record editors above ``max_pages``.
 
     State holds each distinct (user, page) once and a count per user. Every micro-batch
-    writes the updated counts above the limit to ``output/batch_id=<id>``, replacing that
-    folder if the batch is replayed; :func:`read_heavy_editors` reads the current table.
+    writes the updated counts above the limit to a new folder
+    ``output/batch_id=<id>/attempt=<random>``; a replayed batch writes the same rows again
+    beside them, which changes nothing, because :func:`read_heavy_editors` keeps each
+    user's largest count and counts only grow.
     """
     revs = revision_stream(spark, source, max_files_per_trigger)
     kept = editors.filter_revisions(revs, distinct=False, **filter_options)
@@ -74,7 +78,8 @@ def heavy_editor_stream_job(spark: SparkSession, source: str, output: str, check
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         heavy = batch.where(F.col("n_pages") > max_pages).select("user_id", "n_pages")
-        heavy.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        heavy.write.mode("errorifexists").parquet(
+            f"{output.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)
@@ -84,7 +89,7 @@ def read_heavy_editors(spark: SparkSession, output: str) -> DataFrame:
     """``user_id, n_pages``: the latest (largest) count of every recorded heavy editor."""
     if not history_store._fs(spark, output)[0].exists(history_store._fs(spark, output)[1]):
         return spark.createDataFrame([], "user_id bigint, n_pages bigint")
-    recorded = spark.read.schema("user_id bigint, n_pages bigint, batch_id bigint").parquet(output)
+    recorded = spark.read.parquet(output).select("user_id", "n_pages")
     return recorded.groupBy("user_id").agg(F.max("n_pages").alias("n_pages"))
 
 
