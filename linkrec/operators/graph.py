@@ -25,7 +25,7 @@ def graph_size(edges: DataFrame) -> DataFrame:
     ids = endpoints(edges).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     return ids.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_vertices"),
-        (F.coalesce(F.sum("n"), F.lit(0)) / 2).cast("bigint").alias("n_edges"),
+        F.expr("coalesce(sum(n), 0) div 2").alias("n_edges"),
     )
 
 
@@ -33,7 +33,7 @@ def approx_graph_size(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``n_vertices`` estimated with HyperLogLog++ in one pass, and the exact ``n_edges``."""
     return endpoints(edges).agg(
         F.approx_count_distinct("id", rsd).cast("bigint").alias("n_vertices"),
-        (F.count(F.lit(1)) / 2).cast("bigint").alias("n_edges"),
+        F.expr("count(1) div 2").alias("n_edges"),
     )
 
 
