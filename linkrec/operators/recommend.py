@@ -38,11 +38,13 @@ def train_test(df: DataFrame, test_fraction: float = 0.1, seed: int = 42) -> tup
 
 
 def check_int_ids(df: DataFrame, cols=("user_id", "page_id")) -> None:
-    """Fail unless every id fits in a 32-bit signed integer, which ALS requires."""
-    row = df.agg(*[F.max(F.abs(F.col(c))).alias(c) for c in cols]).first()
+    """Fail unless every id fits in a 32-bit signed integer, which ALS requires (one pass)."""
+    aggs = [f(F.col(c)).alias(f"{name}_{c}") for c in cols for name, f in (("min", F.min), ("max", F.max))]
+    row = df.agg(*aggs).first()
     for c in cols:
-        if row[c] is not None and row[c] > INT_MAX:
-            raise ValueError(f"{c} values must fit in 32 bits for ALS; the largest is {row[c]}")
+        lo, hi = row[f"min_{c}"], row[f"max_{c}"]
+        if (hi is not None and hi > INT_MAX) or (lo is not None and lo < -INT_MAX - 1):
+            raise ValueError(f"{c} values must fit in 32 bits for ALS; found the range {lo}..{hi}")
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, alpha: float = 1.0,

@@ -43,9 +43,10 @@ def test_cold_start_rows_drop_and_ids_must_fit(trained, spark):
     _, train, _, model = trained
     pairs = spark.createDataFrame([(1, 2), (999, 2), (1, 999)], "user_id bigint, page_id bigint")
     assert [(r.user_id, r.page_id) for r in recommend.score_interactions(model, pairs).collect()] == [(1, 2)]
-    big = spark.createDataFrame([(2**33, 1, 1.0)], "user_id bigint, page_id bigint, rating double")
-    with pytest.raises(ValueError, match="32 bits"):
-        recommend.fit_als(big)
+    for uid in (2**33, -(2**31) - 1, -(2**63)):
+        big = spark.createDataFrame([(uid, 1, 1.0)], "user_id bigint, page_id bigint, rating double")
+        with pytest.raises(ValueError, match="32 bits"):
+            recommend.fit_als(big)
 
 
 def test_popularity_baseline(spark):
