@@ -32,6 +32,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def filesystem(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of ``path`` through the session's Hadoop configuration, so that
+    listings and existence checks work for local, HDFS and object-store paths alike."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "linkrec") -> SparkSession:
     """A local session with the settings the jobs assume: UTC, AQE on, no web UI."""
     return (

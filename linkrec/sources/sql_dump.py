@@ -61,14 +61,11 @@ def read_sql_dump(spark: SparkSession, path: str, partitions: int | None = None)
     Only lines starting with ``INSERT`` count. Quoted fields are decoded, ``NULL`` is null,
     and a quoted ``'NULL'`` stays text.
     """
-    lines = spark.read.text(path)
+    inserts = spark.read.text(path).where(F.col("value").startswith("INSERT") & (F.instr("value", " VALUES ") > 0))
     if partitions:
-        lines = lines.repartition(partitions)
+        inserts = inserts.repartition(partitions)
     body = F.expr("substr(value, instr(value, ' VALUES ') + 8)")
-    tuples = (
-        lines.where(F.col("value").startswith("INSERT") & (F.instr("value", " VALUES ") > 0))
-        .select(F.explode(F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1)).alias("t"))
-    )
+    tuples = inserts.select(F.explode(F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1)).alias("t"))
     return tuples.select(
         F.transform(F.regexp_extract_all("t", F.lit(FIELD_PATTERN), 1), _field_value).alias("fields")
     )

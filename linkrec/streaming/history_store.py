@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import editors
+from linkrec.session import filesystem
 
 STORE_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
 MANIFEST_SCHEMA = "bucket int, n_buckets int, path string"
@@ -33,12 +34,6 @@ MAX_BUCKETS = 4096
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _root(root: str) -> str:
     return root.rstrip("/")
 
@@ -54,7 +49,7 @@ def _manifests(spark: SparkSession, root: str) -> dict[int, str]:
     it leaves an incomplete folder that is ignored and never reused. One writer at a time
     is assumed.
     """
-    fs, p = _fs(spark, f"{_root(root)}/manifest")
+    fs, p = filesystem(spark, f"{_root(root)}/manifest")
     if not fs.exists(p):
         return {}
     found = {}

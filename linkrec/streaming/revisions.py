@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrec.operators import editors
+from linkrec.session import filesystem
 from linkrec.streaming import history_store
 
 
-def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows arriving as Parquet files under the folder ``source`` (or one file), with their schema."""
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                   schema=None) -> DataFrame:
+    """Rows arriving as Parquet files under the folder ``source`` (or one file).
+
+    Without ``schema`` the schema is taken from the files already present.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = history_store._fs(spark, source)
+    fs, p = filesystem(spark, source)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         # A plain file path is taken as the source folder itself; a one-name glob in its
         # parent folder reads just that file.
@@ -36,9 +41,10 @@ def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def revision_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def revision_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                    schema=None) -> DataFrame:
     """Revisions arriving as Parquet files under ``source``."""
-    return parquet_stream(spark, source, max_files_per_trigger)
+    return parquet_stream(spark, source, max_files_per_trigger, schema)
 
 
 def _start(writer, checkpoint: str, available_now: bool):
@@ -87,7 +93,8 @@ def heavy_editor_stream_job(spark: SparkSession, source: str, output: str, check
 
 def read_heavy_editors(spark: SparkSession, output: str) -> DataFrame:
     """``user_id, n_pages``: the latest (largest) count of every recorded heavy editor."""
-    if not history_store._fs(spark, output)[0].exists(history_store._fs(spark, output)[1]):
+    fs, p = filesystem(spark, output)
+    if not fs.exists(p):
         return spark.createDataFrame([], "user_id bigint, n_pages bigint")
     recorded = spark.read.parquet(output).select("user_id", "n_pages")
     return recorded.groupBy("user_id").agg(F.max("n_pages").alias("n_pages"))
