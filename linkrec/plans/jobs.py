@@ -68,12 +68,17 @@ def article_graph_job_from_dumps(spark: SparkSession, pagelinks_path: str, pages
                                  title_mode: str = "exact", mode: str = "errorifexists",
                                  partitions: int | None = None) -> JobResult:
     """The article graph job over SQL dump files. Parsed pages are persisted (memory and disk)
-    because the title index, the redirect hop and the topic labels all read them."""
+    while the outputs are written, because the title index, the redirect hop and the topic
+    labels all read them."""
     pages = sql_dump.read_pages(spark, pages_path, partitions=partitions).persist(StorageLevel.MEMORY_AND_DISK)
     cats = sql_dump.read_categorylinks(spark, categories_path, partitions=partitions) if categories_path else None
-    return article_graph_job(
-        pages, sql_dump.read_redirects(spark, redirects_path, partitions=partitions),
-        sql_dump.read_pagelinks(spark, pagelinks_path, partitions=partitions), out, cats, topics_out, title_mode, mode)
+    try:
+        return article_graph_job(
+            pages, sql_dump.read_redirects(spark, redirects_path, partitions=partitions),
+            sql_dump.read_pagelinks(spark, pagelinks_path, partitions=partitions), out, cats, topics_out, title_mode,
+            mode)
+    finally:
+        pages.unpersist()
 
 
 # Graph cleaning and statistics -------------------------------------------------------------
