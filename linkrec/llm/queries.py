@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrec.llm import decontaminate, exact_dedup, mixing, near_dedup, toxicity
+from linkrec.llm import (
+    decontaminate, exact_dedup, licenses, main_text, mixing, near_dedup, pseudonyms, token_counts, toxicity,
+)
 from linkrec.sources.tables import read_table
 
 
@@ -48,3 +52,26 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", F.octet_length("text").cast("bigint").alias("n_bytes"))
     return mixing.mix_sources(sized)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms under ``key``."""
+    return pseudonyms.pseudonymised_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token counts of every document; the file defaults to a 32k vocabulary in ``$TOKENIZER_DIR``."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), path, limit=4096)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", main_text.main_text("html").alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line or whole text of the documents that states a licence."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
