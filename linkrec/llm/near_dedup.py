@@ -36,6 +36,8 @@ SHINGLE = 5
 THRESHOLD_PERCENT = 80
 BANDS = 32
 ROWS = 5
+#: Up to so many pairs of ids, about 30 MB, go to every task instead of all texts through a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 _STEP = np.uint32(0x9E3779B1)
 _M1, _M2 = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -109,8 +111,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(alike)) for c in batch.columns[:2]], ["a", "b"])
 
     kind = pairs.schema["a"].dataType.simpleString()
+    hub_ids = pairs.select("b").distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # then only the texts of these pairs are shuffled
+        pairs, hub_ids = F.broadcast(pairs), F.broadcast(hub_ids)
     left = texts.toDF("a", "text_a").join(pairs, "a")
-    hubs = texts.toDF("b", "text_b").join(pairs.select("b").distinct(), "b", "left_semi")
+    hubs = texts.toDF("b", "text_b").join(hub_ids, "b", "left_semi")
     return left.join(hubs, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
@@ -128,6 +133,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = F.struct("doc_id", "bands")
     heads = sets.groupBy("set_key", "n_shingles").agg(F.min(first).alias("h"))
     members = heads.select(F.col("h.doc_id").alias("a"), "n_shingles", F.explode("h.bands").alias("bucket"))
+    several = members.groupBy("bucket").agg(F.min("a").alias("lo"), F.max("a").alias("hi")).where("lo <> hi")
+    members = members.join(several.select("bucket"), "bucket").checkpoint()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
     in_class = sets.join(same_set, ["set_key", "n_shingles"]).where("doc_id <> class_id")
