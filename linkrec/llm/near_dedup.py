@@ -142,12 +142,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labels, turn = None, 0
     while True:
         here = members.withColumn("c", F.col("a")) if labels is None else members.join(
-            labels.withColumnRenamed("node", "a"), "a", "left").withColumn("c", F.coalesce("component", "a"))
+            labels.withColumnRenamed("node", "a"), "a", "left").withColumn(
+            "c", F.coalesce("component", "a")).drop("component").checkpoint()
         order = F.col("a") if not turn else F.xxhash64("a", F.lit(turn))
         member = F.struct(order.alias("o"), "a", "n_shingles", "c")
         buckets = here.groupBy("bucket").agg(
             F.min(member).alias("lo"), F.max(member).alias("hi"), F.min("c").alias("c0"), F.max("c").alias("c1"))
-        hubs = buckets.where("c0 <> c1").select("bucket", F.explode(F.array("lo", "hi")).alias("hub"))
+        buckets = buckets.where("c0 <> c1").checkpoint()  # the others are done, and are not looked at again
+        members = here.join(buckets.select("bucket"), "bucket").drop("c")
+        hubs = buckets.select("bucket", F.explode(F.array("lo", "hi")).alias("hub"))
         near = here.join(hubs, "bucket").where(F.col("c") != F.col("hub.c")).where(
             100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
         pairs = near.select(F.greatest("a", "hub.a").alias("a"), F.least("a", "hub.a").alias("b")).distinct()
