@@ -145,5 +145,5 @@ def double_redirects(redirects: DataFrame, pages: DataFrame) -> DataFrame:
 
 def orphan_articles(pagelinks: DataFrame, pages: DataFrame, redirects: DataFrame) -> DataFrame:
     """``page_id, title``: non-redirect articles that no resolved article link reaches."""
-    targets = article_graph(pagelinks, pages, redirects).select(F.col("dst").alias("page_id"))
+    targets = article_graph(pagelinks, pages, redirects).select(F.col("dst").alias("page_id")).distinct()
     return non_redirect_articles(pages).join(targets, "page_id", "left_anti")

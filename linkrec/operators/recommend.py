@@ -18,8 +18,8 @@ INT_MAX = 2**31 - 1
 
 
 def interactions(histories: DataFrame) -> DataFrame:
-    """``user_id, page_id, rating``: one row per page of each history (histories are keyed by user)."""
-    return histories.select("user_id", F.explode(F.array_distinct("page_ids")).alias("page_id")).withColumn(
+    """``user_id, page_id, rating``: one row per user and page, however many histories name them."""
+    return histories.select("user_id", F.explode("page_ids").alias("page_id")).distinct().withColumn(
         "rating", F.lit(1.0))
 
 

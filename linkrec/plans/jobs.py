@@ -227,6 +227,7 @@ def recommender_job(spark: SparkSession, histories_path: str, rank: int = 10, ma
                                          test_fraction, seed).checkpoint()
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
+    recommend.check_int_ids(split)
     model = recommend.fit_als(train, rank, max_iter, reg_param, alpha, seed)
     recs = recommend.recommend(model, test, k)
     paths = {}

@@ -14,12 +14,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this folder lives on shared storage and every executor can reach it.
-    Only when the setting is absent (a local run or a test) is a fresh local folder
+    Where the setting is absent, a cluster run fails; in local mode a fresh local folder is
     created and registered, so that ``DataFrame.checkpoint`` and ALS checkpoints work.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="linkrec-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():

@@ -51,6 +51,7 @@ def _field_value(token: Column) -> Column:
     return (
         F.when(token.startswith("'"), decode_sql_string(token))
         .when(F.upper(token) == "NULL", F.lit(None).cast("string"))
+        .when(token.startswith("_"), F.raise_error(F.concat(F.lit("unknown field prefix "), token)).cast("string"))
         .otherwise(token)
     )
 
@@ -59,16 +60,35 @@ def read_sql_dump(spark: SparkSession, path: str, partitions: int | None = None)
     """One row per ``VALUES`` tuple of the dump: ``fields array<string>``.
 
     Only lines starting with ``INSERT`` count. Quoted fields are decoded, ``NULL`` is null,
-    and a quoted ``'NULL'`` stays text.
+    and a quoted ``'NULL'`` stays text. A line whose tuples do not cover all that follows
+    ``VALUES``, such as a cut-off one, fails the job, as does a field with a prefix
+    (``_binary 'A'``).
     """
-    inserts = spark.read.text(path).where(F.col("value").startswith("INSERT") & (F.instr("value", " VALUES ") > 0))
+    inserts = spark.read.text(path).where(F.col("value").startswith("INSERT"))
     if partitions:
         inserts = inserts.repartition(partitions)
-    body = F.expr("substr(value, instr(value, ' VALUES ') + 8)")
-    tuples = inserts.select(F.explode(F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1)).alias("t"))
-    return tuples.select(
-        F.transform(F.regexp_extract_all("t", F.lit(FIELD_PATTERN), 1), _field_value).alias("fields")
-    )
+    body = F.expr("if(instr(value, ' VALUES ') > 0, substr(value, instr(value, ' VALUES ') + 8), '')")
+    cut = inserts.select(body.alias("body"), F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1).alias("tuples"))
+    tuples = cut.select(F.explode(_covered(
+        "body", "tuples", TUPLE_PATTERN, 3, r"^[,;\s]*$", "INSERT line with an incomplete or missing tuple: ")).alias("t"))
+    fields = tuples.select("t", F.regexp_extract_all("t", F.lit(FIELD_PATTERN), 1).alias("tokens"))
+    whole = _covered("t", "tokens", FIELD_PATTERN, 1, r"^\s*(?:,\s*)*$", "tuple with an unknown field: ")
+    return fields.select(F.transform(whole, _field_value).alias("fields"))
+
+
+def _covered(text: str, parts: str, pattern: str, between: int, rest: str, message: str) -> Column:
+    """``parts`` if they make up all of ``text`` with one comma between two, else an error.
+
+    ``between`` is the number of characters that a part adds to its own. Lengths settle the usual
+    case; only a text with further characters is matched a second time.
+    """
+    length = F.aggregate(parts, F.lit(0), lambda n, p: n + F.length(p) + between) - 1
+    left = F.regexp_replace(F.col(text), pattern, "")
+    commas = F.length(F.regexp_replace(left, "[^,]", ""))
+    usual = length == F.length(text) - F.col(text).endswith(");").cast("int")
+    whole = (F.size(parts) > 0) & (usual | (left.rlike(rest) & (commas == F.size(parts) - 1)))
+    shown = F.concat(F.lit(message), F.substring(F.col(text), -200, 200))
+    return F.when(whole, F.col(parts)).otherwise(F.raise_error(shown).cast("array<string>"))
 
 
 def _typed(dump: DataFrame, table: str, spec: Mapping[str, tuple[int, str]]) -> DataFrame:

@@ -15,7 +15,7 @@ def read_wikidata_sitelinks(spark: SparkSession, path: str) -> DataFrame:
     The dump is one JSON array with one entity per line, each line but the last ending in
     a comma. Lines that do not start with ``{`` (the brackets) are skipped and only a
     trailing comma is removed, so the last entity stays whole. Empty sitelinks give an empty
-    map and missing ones a null map. Bzip2 dumps are splittable, so lines are read in parallel.
+    map and missing ones a null map; a damaged line fails the job. Bzip2 dumps are splittable, so lines are read in parallel.
     """
     line = F.regexp_replace(F.col("value"), r"^\s+", "")
     entities = (
@@ -24,8 +24,9 @@ def read_wikidata_sitelinks(spark: SparkSession, path: str) -> DataFrame:
         .where(F.col("value").startswith("{"))
         .select(F.from_json(F.regexp_replace("value", r",\s*$", ""), ENTITY_SCHEMA).alias("e"))
     )
+    damaged = F.raise_error(F.lit("damaged entity line: no JSON object with an id"))
     return entities.select(
-        F.col("e.id").alias("entity_id"),
+        F.coalesce("e.id", damaged.cast("string")).alias("entity_id"),
         F.transform_values("e.sitelinks", lambda k, v: v["title"]).alias("sitelinks"),
     )
 
