@@ -96,27 +96,33 @@ def shingle_classes(docs: DataFrame, id_column: str, text_column: str, size: int
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+    """The rows of ``pairs`` whose documents ``a`` and ``b`` have full shingle sets that are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = np.zeros(len(batch), bool)
             last, there = None, None
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
+            for i, (x, y) in enumerate(zip(batch.column("text_a"), batch.column("text_b"))):
                 if last is None or not last.equals(y):
                     last, there = y, np.unique(shingles(find_words(pa.array([y.as_py()]), NOT_SPACE), size)[0])
                 here = np.unique(shingles(find_words(pa.array([x.as_py()]), NOT_SPACE), size)[0])
                 shared = len(np.intersect1d(here, there, assume_unique=True))
                 alike[i] = 100 * shared >= percent * (len(here) + len(there) - shared)
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(alike)) for c in batch.columns[:2]], ["a", "b"])
+            yield batch.select(names).filter(pa.array(alike))
 
-    kind = pairs.schema["a"].dataType.simpleString()
+    names, schema = pairs.columns, pairs.schema
     hub_ids = pairs.select("b").distinct()
     if pairs.count() <= BROADCAST_PAIRS:  # then only the texts of these pairs are shuffled
         pairs, hub_ids = F.broadcast(pairs), F.broadcast(hub_ids)
     left = texts.toDF("a", "text_a").join(pairs, "a")
     hubs = texts.toDF("b", "text_b").join(hub_ids, "b", "left_semi")
-    return left.join(hubs, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return left.join(hubs, "b").select(*names, "text_a", "text_b").mapInArrow(compare, schema)
+
+
+def _relabelled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """``rows`` with the components in ``column`` replaced by those that they were merged into."""
+    into = merged.toDF(column, "into")
+    return rows.join(into, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE,
@@ -129,47 +135,52 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     checkpoint_root(docs.sparkSession)
     signed = shingle_classes(docs, id_column, text_column, size, bands, rows).checkpoint()
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same_set = sets.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    first = F.struct("doc_id", "bands")
-    heads = sets.groupBy("set_key", "n_shingles").agg(F.min(first).alias("h"))
-    members = heads.select(F.col("h.doc_id").alias("a"), "n_shingles", F.explode("h.bands").alias("bucket"))
+    heads = sets.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "bands")).alias("h"))
+    classes = heads.select("set_key", "n_shingles", F.col("h.doc_id").alias("c"))
+    labelled = signed.drop("bands").join(classes, ["set_key", "n_shingles"], "left")
+    members = heads.select(F.col("h.doc_id").alias("a"), F.col("h.doc_id").alias("c"), "n_shingles",
+                           F.explode("h.bands").alias("bucket"))
     several = members.groupBy("bucket").agg(F.min("a").alias("lo"), F.max("a").alias("hi")).where("lo <> hi")
     members = members.join(several.select("bucket"), "bucket").checkpoint()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
-    in_class = sets.join(same_set, ["set_key", "n_shingles"]).where("doc_id <> class_id")
-    links = in_class.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).distinct()
-    labels, turn = None, 0
+    # An id that is repeated with different texts holds their classes together.
+    repeated = labelled.where("c IS NOT NULL").groupBy("doc_id").agg(
+        F.min("c").alias("b"), F.max("c").alias("hi")).where("b <> hi").select("doc_id", "b")
+    found = labelled.join(repeated, "doc_id").where("c <> b").select(F.col("c").alias("a"), "b").checkpoint()
+    merges: list[DataFrame] = []
+    tried = None
     while True:
-        here = members.withColumn("c", F.col("a")) if labels is None else members.join(
-            labels.withColumnRenamed("node", "a"), "a", "left").withColumn(
-            "c", F.coalesce("component", "a")).drop("component").checkpoint()
-        order = F.col("a") if not turn else F.xxhash64("a", F.lit(turn))
+        if not found.isEmpty():
+            merges.append(connected_components(found))
+            members = _relabelled(members, "c", merges[-1]).checkpoint()
+        elif tried is not None:
+            break
+        order = F.col("a") if tried is None else F.xxhash64("a", F.lit(len(merges)))
         member = F.struct(order.alias("o"), "a", "n_shingles", "c")
-        buckets = here.groupBy("bucket").agg(
+        buckets = members.groupBy("bucket").agg(
             F.min(member).alias("lo"), F.max(member).alias("hi"), F.min("c").alias("c0"), F.max("c").alias("c1"))
-        buckets = buckets.where("c0 <> c1").checkpoint()  # the others are done, and are not looked at again
-        members = here.join(buckets.select("bucket"), "bucket").drop("c")
+        buckets = buckets.where("c0 <> c1").select("bucket", "lo", "hi").checkpoint()
+        members = members.join(buckets.select("bucket"), "bucket")  # the other buckets are done
         hubs = buckets.select("bucket", F.explode(F.array("lo", "hi")).alias("hub"))
-        near = here.join(hubs, "bucket").where(F.col("c") != F.col("hub.c")).where(
+        near = members.join(hubs, "bucket").where(F.col("c") != F.col("hub.c")).where(
             100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
-        pairs = near.select(F.greatest("a", "hub.a").alias("a"), F.least("a", "hub.a").alias("b")).distinct()
-        if turn:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        one, other = F.struct("a", "c"), F.struct("hub.a", "hub.c")
+        pairs = near.select(F.greatest(one, other).alias("x"), F.least(one, other).alias("y")).distinct().select(
+            F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.c").alias("component_a"),
+            F.col("y.c").alias("component_b"))
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti").select(pairs.columns)
         pairs = pairs.checkpoint()
-        found = confirmed(pairs, texts, size, percent).distinct().checkpoint()
-        if found.isEmpty():
-            break
-        tried = pairs if not turn else tried.unionByName(pairs)
-        links = links.unionByName(found)
-        labels = connected_components(links)
-        turn += 1
-    if labels is None:
-        labels = connected_components(links)
-    component = F.coalesce("component", "doc_id")
-    return signed.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"),
-        "text_key")
+        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
+        found = confirmed(pairs, texts, size, percent).select(
+            F.col("component_a").alias("a"), F.col("component_b").alias("b")).checkpoint()
+    for merged in merges:
+        labelled = _relabelled(labelled, "c", merged)
+    component = F.coalesce("c", "doc_id")
+    return labelled.select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
+        (F.col("doc_id").isNull() | (component == F.col("doc_id"))).alias("kept"), "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrec.session import checkpoint_root
+
+#: Up to so many listed rows, about 100 MB, go to every task instead of all texts through a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def unused(df: DataFrame, name: str) -> str:
     """A column name that starts with ``name`` and that ``df`` does not have."""
@@ -31,6 +36,9 @@ def filter_rows(docs: DataFrame, named: DataFrame, keep: bool, id_column: str, t
     """
     row, text = unused(docs, "row"), unused(docs, "text")
     first, second = named.columns
-    listed = named.select(id_key(first).alias(row), F.col(second).alias(text))
+    checkpoint_root(docs.sparkSession)
+    listed = named.select(id_key(first).alias(row), F.col(second).alias(text)).checkpoint()
+    if listed.count() <= BROADCAST_ROWS:
+        listed = F.broadcast(listed)
     keyed = docs.withColumns({row: id_key(id_column), text: text_key(text_column)})
     return keyed.join(listed, [row, text], "left_semi" if keep else "left_anti").drop(row, text)
