@@ -17,6 +17,20 @@ from linkrec.sources.revisions import read_revisions_tsv
 from linkrec.sources.wikidata import read_flat_sitelinks, read_wikidata_sitelinks
 
 
+def _field(text: str) -> tuple[str, str, int]:
+    """``page.is_redirect=5`` as table, field name and position."""
+    name, position = text.split("=")
+    table, field = name.split(".")
+    return table, field, int(position)
+
+
+def _positions(given: list[tuple[str, str, int]]) -> dict[str, dict[str, int]]:
+    fields: dict[str, dict[str, int]] = {}
+    for table, field, position in given:
+        fields.setdefault(table, {})[field] = position
+    return fields
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="linkrec", description=__doc__)
     sub = p.add_subparsers(dest="job", required=True)
@@ -30,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--categories-out")
     a.add_argument("--title-mode", choices=["exact", "stripped"], default="exact")
     a.add_argument("--partitions", type=int)
+    a.add_argument("--field", action="append", default=[], type=_field, metavar="TABLE.NAME=POSITION",
+                   help="where a dump holds a field, from 0, such as page.is_redirect=5; may be repeated")
 
     c = sub.add_parser("clean-graph", help="drop vertices without in- or out-links or with a high out/in rate")
     c.add_argument("--input", required=True)
@@ -55,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--wikidata", required=True, help="a Wikidata JSON dump, or flat sitelink lines with --flat")
     m.add_argument("--flat", action="store_true")
     m.add_argument("--output", required=True)
+    m.add_argument("--field", action="append", default=[], type=_field, metavar="page.NAME=POSITION",
+                   help="where both page dumps hold a field, from 0, such as page.is_redirect=5")
     m.add_argument("--title-mode", choices=["exact", "stripped"], default="exact")
 
     w = sub.add_parser("flatten-wikidata", help="one site -> title JSON object per entity")
@@ -89,7 +107,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     if args.job == "article-graph":
         result = jobs.article_graph_job_from_dumps(
             spark, args.pagelinks, args.pages, args.redirects, args.out, args.categories, args.categories_out,
-            args.title_mode, mode, args.partitions)
+            args.title_mode, mode, args.partitions, _positions(args.field))
     elif args.job == "clean-graph":
         if args.analyze:
             jobs.out_rate_analysis_job(args.input, spark=spark).output.show(100, truncate=False)
@@ -106,8 +124,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         if args.flat:
             from pyspark.sql import functions as F
             items = items.withColumn("entity_id", F.lit(None).cast("string"))
-        result = jobs.language_mapping_job(sql_dump.read_pages(spark, args.from_pages),
-                                           sql_dump.read_pages(spark, args.to_pages), items, args.output,
+        at = _positions(args.field).get("page")
+        result = jobs.language_mapping_job(sql_dump.read_pages(spark, args.from_pages, at),
+                                           sql_dump.read_pages(spark, args.to_pages, at), items, args.output,
                                            args.left, args.right, args.title_mode, mode)
     elif args.job == "flatten-wikidata":
         result = jobs.wikidata_flatten_job(spark, args.dump, args.output, mode)

@@ -65,8 +65,8 @@ def clean_graph(edges: DataFrame, max_rate: int = DEFAULT_MAX_RATE,
     ``vertices`` are the survivors with their original degrees (a survivor may be left
     without edges); ``edges`` are the input edges, repeats kept, with both ends surviving.
     The survivor set is keyed like the degree aggregation, so the two semi joins shuffle
-    only the edge side. Hub vertices holding more than ``hot_support`` of the edge ends
-    are matched against a broadcast of their (at most one) survivor rows.
+    only the edge side. Edges of hub vertices, which hold more than ``hot_support`` of
+    the edge ends, are spread over several portions.
     """
     vertices = surviving_vertices(vertex_degrees(edges), max_rate)
     ids = vertices.select("id")

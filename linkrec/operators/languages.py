@@ -61,6 +61,17 @@ def title_pairs(items: DataFrame, left_site: str = "enwiki", right_site: str = "
     return raw.where(keep).select("entity_id", "left_title", "right_title")
 
 
+def missing_translations(pages: DataFrame, edges: DataFrame, items: DataFrame, left_site: str = "enwiki",
+                         right_site: str = "ukwiki") -> DataFrame:
+    """``page_id, title, n_linking``: non-redirect articles without a title on the right site, and how many
+    other articles link to each."""
+    both = title_pairs(items, left_site, right_site, drop_digits=False)
+    missing = non_redirect_articles(pages).join(both.select(F.col("left_title").alias("title")), "title", "left_anti")
+    links = edges.where("src <> dst").distinct().groupBy(F.col("dst").alias("page_id")).agg(
+        F.count(F.lit(1)).alias("n_linking"))
+    return missing.join(links, "page_id", "left").select("page_id", "title", F.coalesce("n_linking", F.lit(0)).alias("n_linking"))
+
+
 def _sitelink_key(c: Column, title_mode: str) -> Column:
     if title_mode == "exact":
         return c

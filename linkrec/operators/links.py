@@ -99,8 +99,8 @@ def article_graph(pagelinks: DataFrame, pages: DataFrame, redirects: DataFrame,
     repeated edges (two titles leading to one article) stay.
 
     Titles linked from more than ``hot_support`` of the links are found in one pass and
-    joined against a broadcast of their index rows (one per title), so the most linked
-    article does not load one task; ``None`` (and any streaming input) leaves the split
+    their links joined in several portions, so the most linked article does not load one
+    task; ``None`` (and any streaming input) leaves the split
     to adaptive execution.
     """
     links = article_links(pagelinks).select("src", title_key("title", title_mode).alias("key"))

@@ -7,10 +7,8 @@ partition at run time; these helpers do it explicitly and independently of it:
 1. ``frequent_values`` finds, in one pass without a shuffle, every value that occurs in
    more than a ``support`` fraction of the rows (possibly with some that do not). At most
    ``1 / support`` values come back to the driver, so their number is bounded.
-2. ``split_hot_join`` joins the rows with those keys against a broadcast of the matching
-   rows of the other side, and all other rows through the ordinary shuffled join. When
-   the other side has one row per key (a title index, a vertex table), the broadcast holds
-   at most one row per hot key.
+2. ``split_hot_join`` spreads the rows of those keys over ``SALTS`` portions and repeats the other
+   side's rows of these keys once per portion, in one join that reads each side once.
 
 The result equals the plain join; only the physical work is divided differently.
 """
@@ -23,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SUPPORT = 0.01
+SALTS = 16
 
 
 def frequent_values_of(df: DataFrame, columns: Sequence[str], support: float = DEFAULT_SUPPORT) -> dict[str, list]:
@@ -40,14 +39,13 @@ def frequent_values(df: DataFrame, column: str, support: float = DEFAULT_SUPPORT
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                   hot: Sequence | None = None, hot_column: str | None = None) -> DataFrame:
-    """``left.join(right, on, how)`` with rows of ``hot`` keys joined against a broadcast.
+                   hot: Sequence | None = None, hot_column: str | None = None, salts: int = SALTS) -> DataFrame:
+    """``left.join(right, on, how)`` with left rows of ``hot`` keys spread over ``salts`` portions.
 
     ``on`` is a column name or a list of names; ``hot`` lists values of ``hot_column``
     (default: ``on`` itself), which must be one of the join columns. ``how`` may be
     ``inner``, ``left``, ``left_semi`` or ``left_anti``: each left row's result depends
-    only on the right rows of its own key, so the two parts are disjoint and their union
-    is the plain join. Rows with a null key take the shuffled path.
+    only on the right rows of its own key, all of which are in every portion.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -56,7 +54,9 @@ def split_hot_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
     column = hot_column or on
     if not isinstance(column, str):
         raise ValueError("name the join column that holds the hot values")
-    key_is_hot = F.col(column).isin(list(hot))
-    hot_part = left.where(key_is_hot).join(F.broadcast(right.where(key_is_hot)), on, how)
-    cold_part = left.where(~key_is_hot | F.col(column).isNull()).join(right.where(~key_is_hot), on, how)
-    return hot_part.unionByName(cold_part)
+    is_hot = F.col(column).isin(list(hot))
+    portion = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
+    portions = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted = left.withColumn("_salt", F.when(is_hot, portion).otherwise(F.lit(0)))
+    keys = [on] if isinstance(on, str) else list(on)
+    return salted.join(right.withColumn("_salt", F.explode(portions)), [*keys, "_salt"], how).drop("_salt")

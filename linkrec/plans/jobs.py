@@ -8,6 +8,7 @@ row counts the job reports. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -66,16 +67,22 @@ def article_graph_job(pages: DataFrame, redirects: DataFrame, pagelinks: DataFra
 def article_graph_job_from_dumps(spark: SparkSession, pagelinks_path: str, pages_path: str, redirects_path: str,
                                  out: str, categories_path: str | None = None, topics_out: str | None = None,
                                  title_mode: str = "exact", mode: str = "errorifexists",
-                                 partitions: int | None = None) -> JobResult:
-    """The article graph job over SQL dump files. Parsed pages are persisted (memory and disk)
+                                 partitions: int | None = None,
+                                 fields: Mapping[str, Mapping[str, int]] | None = None) -> JobResult:
+    """The article graph job over SQL dump files. ``fields`` gives field positions, from 0, that differ
+    from the readers' own, as in ``{"page": {"is_redirect": 5}}``. Parsed pages are persisted (memory and disk)
     while the outputs are written, because the title index, the redirect hop and the topic
     labels all read them."""
-    pages = sql_dump.read_pages(spark, pages_path, partitions=partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    cats = sql_dump.read_categorylinks(spark, categories_path, partitions=partitions) if categories_path else None
+    at = fields or {}
+    if unknown := set(at) - {"page", "redirect", "pagelinks", "categorylinks"}:
+        raise ValueError(f"unknown dump tables {sorted(unknown)}")
+    pages = sql_dump.read_pages(spark, pages_path, at.get("page"), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    cats = sql_dump.read_categorylinks(
+        spark, categories_path, at.get("categorylinks"), partitions) if categories_path else None
     try:
         return article_graph_job(
-            pages, sql_dump.read_redirects(spark, redirects_path, partitions=partitions),
-            sql_dump.read_pagelinks(spark, pagelinks_path, partitions=partitions), out, cats, topics_out, title_mode,
+            pages, sql_dump.read_redirects(spark, redirects_path, at.get("redirect"), partitions),
+            sql_dump.read_pagelinks(spark, pagelinks_path, at.get("pagelinks"), partitions), out, cats, topics_out, title_mode,
             mode)
     finally:
         pages.unpersist()

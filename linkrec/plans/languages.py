@@ -10,6 +10,7 @@ from linkrec.operators import languages, links
 from linkrec.plans import jobs
 from linkrec.plans.editors import FILTERED_REVISIONS_SQL, HEAVY_EDITORS_SQL
 from linkrec.operators import editors
+from linkrec.plans.links import ARTICLE_EDGES_SQL, article_edges
 from linkrec.session import scratch_path
 from linkrec.sources.tables import pages_table, revisions_table, wikidata_table
 
@@ -133,3 +134,19 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         pages_table(spark, tables_dir, "uk_page"), _items(spark, tables_dir), None)
     history = jobs.count_frame(kept_revisions=kept, heavy_editors=editors.heavy_editors(kept))
     return history.unionByName(mapping.counts)
+
+
+MISSING_TRANSLATIONS_JOB_SQL = f"""
+WITH e AS ({ARTICLE_EDGES_SQL}),
+n AS (SELECT dst, count(DISTINCT src) AS n FROM e WHERE src <> dst GROUP BY dst),
+known AS (SELECT replace(sitelinks['enwiki'].title, ' ', '_') AS title FROM wikidata_item
+          WHERE sitelinks['ukwiki'].title <> '')
+SELECT page_id, title, coalesce(n.n, 0) AS n_linking FROM en_page p LEFT JOIN n ON n.dst = p.page_id
+WHERE ns = 0 AND is_redirect = 0 AND NOT EXISTS (SELECT 1 FROM known k WHERE k.title = p.title)
+"""
+
+
+def missing_translations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles of the main wiki that the second wiki lacks, with the number of articles linking to each."""
+    return languages.missing_translations(pages_table(spark, tables_dir), article_edges(spark, tables_dir),
+                                          _items(spark, tables_dir))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from linkrec.operators import editors, metrics, recommend
 from linkrec.plans import jobs
 from linkrec.plans.editors import EDIT_HISTORY_POSITIONS_SQL, EDIT_HISTORY_SQL
-from linkrec.session import checkpoint_root, scratch_path
+from linkrec.session import checkpoint_root, filesystem, scratch_path
+from linkrec.sinks.text import write_factors
 from linkrec.sources.histories import read_histories
 from linkrec.sources.tables import revisions_table
 
@@ -83,7 +84,7 @@ class TrainedModel:
     model: ALSModel
 
 
-_MODELS: dict[tuple[str, str], TrainedModel] = {}
+_MODELS: dict[tuple[str, str, int], TrainedModel] = {}
 
 
 def _histories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +93,14 @@ def _histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
-    """The held-out split (checkpointed) and the ALS model trained on it, built once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The held-out split (checkpointed) and the ALS model trained on it, built once per application
+    and again after the revision table was written anew."""
+    fs, table = filesystem(spark, f"{tables_dir}/revision.parquet")
+    key = (spark.sparkContext.applicationId, tables_dir, fs.getFileStatus(table).getModificationTime())
     if key not in _MODELS:
         checkpoint_root(spark)
         split = recommend.split_interactions(recommend.interactions(_histories(spark, tables_dir))).checkpoint()
+        recommend.check_int_ids(split)
         train = split.where(~F.col("is_test"))
         test = split.where(F.col("is_test"))
         _MODELS[key] = TrainedModel(split, train, test, recommend.fit_als(train))
@@ -176,3 +180,16 @@ def histories_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write histories, then train ALS on them and report six ranking metrics."""
     return jobs.recommender_job(spark, _written_histories(spark, tables_dir)).output
+
+
+def als_factors_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the model's user and page factors as text lines; returns them read back, one row per id and side."""
+    model, out = trained_model(spark, tables_dir).model, scratch_path(spark, "factors")
+    parts = F.split("value", " ")
+    sides = []
+    for side, factors in (("user", model.userFactors), ("page", model.itemFactors)):
+        write_factors(factors, f"{out}/{side}")
+        sides.append(spark.read.text(f"{out}/{side}").select(
+            F.lit(side).alias("side"), parts[0].cast("bigint").alias("id"),
+            F.slice(parts, 2, model.rank).cast("array<float>").alias("factors")))
+    return sides[0].unionByName(sides[1])

@@ -29,8 +29,8 @@ from linkrec.session import filesystem
 
 STORE_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
 MANIFEST_SCHEMA = "bucket int, n_buckets int, path string"
-USERS_PER_BUCKET = 500_000
-MAX_BUCKETS = 4096
+#: A merge reads and writes whole buckets; a large bucket is written by several tasks.
+BUCKETS = 64
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
@@ -101,6 +101,15 @@ def read_histories_store(spark: SparkSession, root: str) -> DataFrame:
     return store_histories(read_store(spark, root))
 
 
+def new_first_edits(store: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` that would change the store: new pages, or earlier first edits, of users who
+    are not heavy."""
+    known = store.where(~F.col("heavy")).select("user_id", F.inline("pages")).withColumnRenamed("first_ts", "known_ts")
+    light = pairs.join(store.where("heavy").select("user_id"), "user_id", "left_anti")
+    return light.join(known, ["user_id", "page_id"], "left").where(
+        "known_ts IS NULL OR first_ts < known_ts").select(pairs.columns)
+
+
 def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES) -> DataFrame:
     """The store after adding first edits ``user_id, page_id, first_ts`` (any number per pair)."""
     heavy_before = store.where(F.col("heavy")).select("user_id")
@@ -124,32 +133,35 @@ def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = e
 
 
 def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES,
-                     n_buckets: int | None = None, **filter_options) -> int:
-    """Merge raw revisions into the store at ``root``; returns the new version number.
+                     n_buckets: int = BUCKETS, **filter_options) -> int:
+    """Merge raw revisions into the store at ``root``; returns the newest version number.
+
+    Revisions without any new or earlier first edit, such as those of a repeated merge, leave the
+    store and its version as they are.
 
     ``filter_options`` go to :func:`linkrec.operators.editors.filter_revisions`
     (``min_date``, ``min_bytes``, ``minor``). ``n_buckets`` applies when the store is
-    created; by default it is sized from the first batch at about ``USERS_PER_BUCKET``
-    users per bucket. Give it explicitly for a store that will grow far beyond its first batch.
+    created and stays.
     """
     root = _root(root)
     version, manifest, existing = read_manifest(spark, root)
     kept = editors.filter_revisions(revisions, distinct=False, **filter_options)
-    pairs = editors.first_edits(kept).persist()
-    if existing:
-        n_buckets = existing
-    elif not n_buckets:
-        users = pairs.agg(F.approx_count_distinct("user_id")).first()[0] or 0
-        n_buckets = int(min(MAX_BUCKETS, max(1, -(-users // USERS_PER_BUCKET))))
-    new_pairs = pairs.withColumn("bucket", user_bucket(n_buckets))
-    touched = sorted(r.bucket for r in new_pairs.select("bucket").distinct().collect())
-    current = _read_buckets(spark, [manifest[b] for b in touched if b in manifest])
-    merged = merge_first_edits(current, new_pairs.drop("bucket"), max_pages).withColumn("bucket", user_bucket(n_buckets))
-    data = f"{root}/data/{version + 1:08d}-{uuid.uuid4().hex[:12]}"
-    if touched:
-        # One writer per bucket: a bucket's folder holds one file per merge.
-        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(data)
-    pairs.unpersist()
+    n_buckets = existing or n_buckets
+    pairs = editors.first_edits(kept).withColumn("bucket", user_bucket(n_buckets)).persist()
+    try:
+        named = [r.bucket for r in pairs.select("bucket").distinct().collect()]
+        before = _read_buckets(spark, [manifest[b] for b in named if b in manifest])
+        changes = new_first_edits(before, pairs)
+        touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
+        if not touched:
+            return version
+        current = _read_buckets(spark, [manifest[b] for b in touched if b in manifest])
+        merged = merge_first_edits(current, changes.drop("bucket"), max_pages)
+        data = f"{root}/data/{version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        merged.withColumn("bucket", user_bucket(n_buckets)).hint("rebalance", "bucket").write.mode(
+            "errorifexists").partitionBy("bucket").parquet(data)
+    finally:
+        pairs.unpersist()
     for b in touched:
         manifest[b] = f"{data}/bucket={b}"
     rows = [(b, n_buckets, path) for b, path in sorted(manifest.items())]

@@ -14,3 +14,17 @@ def test_clean_graph_command(spark, tmp_out, capsys):
     with pytest.raises(Exception):
         cli.run(args, spark)
     assert read_edge_list(spark, f"{tmp_out}/out").count() == 7
+
+
+def test_article_graph_command_takes_field_positions(spark, tmp_out):
+    # Made-up dumps; the redirect flag is field 5 and field 4 holds another number.
+    dumps = {"page": "(1,0,'A','',1,0),(2,0,'B','',0,1),(3,0,'C','',1,0)", "redirect": "(2,0,'C')",
+             "links": "(1,0,'B',0),(3,0,'A',0)"}
+    for name, tuples in dumps.items():
+        with open(f"{tmp_out}/{name}.sql", "w") as f:
+            f.write(f"INSERT INTO `{name}` VALUES {tuples};\n")
+    args = cli._parser().parse_args([
+        "article-graph", "--pagelinks", f"{tmp_out}/links.sql", "--pages", f"{tmp_out}/page.sql", "--redirects",
+        f"{tmp_out}/redirect.sql", "--out", f"{tmp_out}/edges", "--field", "page.is_redirect=5"])
+    cli.run(args, spark)
+    assert sorted(map(tuple, read_edge_list(spark, f"{tmp_out}/edges").collect())) == [(1, 3), (3, 1)]

@@ -61,7 +61,7 @@ def test_upsert_equals_rebuild(spark, revs, tmp_out):
     assert hist(history_store.read_histories_store(spark, store)) == rebuilt == {7: [2, 1]}
     history_store.upsert_histories(spark, store, spark.createDataFrame(new, SCHEMA), 2)
     assert hist(history_store.read_histories_store(spark, store)) == rebuilt
-    assert history_store.versions(spark, store) == [1, 2, 3]
+    assert history_store.versions(spark, store) == [1, 2]  # the repeated merge adds none
     heavy = {r.user_id for r in history_store.read_store(spark, store).where("heavy").collect()}
     assert heavy == {9, 10}
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict, deque
 
 from pyspark.sql import functions as F
@@ -86,16 +87,16 @@ def test_sampling_with_split_hubs_and_repeated_edges(spark):
     # bucket and chunk sizes both are numbered in pieces, and the laws still hold.
     edge_list = [(0, i) for i in range(1, 40)] + [(0, 1)] * 30 + [(1, 2), (40, 41)]
     e = frame(spark, edge_list, EDGE_SCHEMA)
-    vertices, slots = sampling.numbered_adjacency(e, bucket_rows=4, copy_chunk=5)
+    vertices, slots = sampling.numbered_adjacency(e, buckets=3, copy_chunk=5)
     ks = Counter((r.v, r.k) for r in slots.collect())
     deg = {r.v: r.deg for r in vertices.collect()}
     assert all(c == 1 for c in ks.values())
     assert sorted(k for (v, k) in ks if v == 0) == list(range(1, deg[0] + 1))
     assert deg[0] == 69 and sum(1 for (v, k) in ks if v == 1) == 32
-    rows = {r.id: r.samples for r in sampling.sample_neighborhoods(e, 20, 3, 1, bucket_rows=4, copy_chunk=5).collect()}
+    rows = {r.id: r.samples for r in sampling.sample_neighborhoods(e, 20, 3, 1, buckets=3, copy_chunk=5).collect()}
     _check_laws(rows, edge_list, 20, 3)
     # One round draws from the pool uniformly: the hub's own block is 1 of 70.
-    one = sampling.sample_neighborhoods(e, 2000, 1, 3, bucket_rows=4, copy_chunk=5).where("id = 0").first().samples
+    one = sampling.sample_neighborhoods(e, 2000, 1, 3, buckets=3, copy_chunk=5).where("id = 0").first().samples
     share_1 = sum(1 for s in one if s == 1) / len(one)
     assert abs(share_1 - 31 / 70) < 0.06
 
@@ -109,3 +110,23 @@ def test_hub_lookups_do_not_change_samples(spark):
     assert split == plain
     vertices, _ = sampling.numbered_adjacency(e)
     assert sampling.hub_vertices(vertices, 0.1) == [0]
+
+
+def test_neighbours_are_dealt_to_portions_before_they_are_sorted(spark):
+    pairs = frame(spark, [(0, i, 1) for i in range(1, 40)], "v bigint, u bigint, m bigint").checkpoint()
+    _, slots = sampling.numbered_adjacency(None, pairs=pairs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = slots._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = plan[plan.index("windowspecdefinition(v"):]
+    below = below[:below.index("Scan ExistingRDD")]
+    assert "Join" not in below and re.search(r"hashpartitioning\(v#\w+, b#\w+", below)
+
+
+def test_written_samples_equal_the_returned_rows(spark, small_tables):
+    from linkrec.plans import graphs
+
+    rows = graphs.neighborhood_samples_written(spark, small_tables).collect()
+    assert rows and all(r.matches and len(r.samples) == 50 for r in rows)

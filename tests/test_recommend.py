@@ -63,3 +63,13 @@ def test_train_test_partition_the_input(spark):
     assert train.count() + test.count() == 500
     assert train.join(test, ["user_id", "page_id"]).count() == 0
     assert "is_test" not in train.columns
+
+
+def test_written_factors_are_the_models(spark, small_tables):
+    from linkrec.plans import recommend as plans
+
+    model = plans.trained_model(spark, small_tables).model
+    written = {(r.side, r.id): r.factors for r in plans.als_factors_export(spark, small_tables).collect()}
+    held = {("user", r.id): list(r.features) for r in model.userFactors.collect()}
+    held |= {("page", r.id): list(r.features) for r in model.itemFactors.collect()}
+    assert written == held and held

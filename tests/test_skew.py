@@ -33,7 +33,7 @@ def test_split_join_equals_plain_join(skewed, how):
     assert Counter(tuple(r) for r in split_hot_join(left, right, "k", how, []).collect()) == plain
 
 
-def test_hot_rows_use_a_broadcast(skewed):
+def test_each_side_is_read_once(skewed):
     left, right = skewed
-    plan = split_hot_join(left, right, "k", "inner", [7])._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    plan = split_hot_join(left, right, "k", "inner", [7])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.count("Range") == 2 and "broadcast" not in plan.lower()
