@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--field", action="append", default=[], type=_field, metavar="page.NAME=POSITION",
                    help="where both page dumps hold a field, from 0, such as page.is_redirect=5")
     m.add_argument("--title-mode", choices=["exact", "stripped"], default="exact")
+    m.add_argument("--unmatched-out", help="write the title pairs that found no article there, for debugging")
 
     w = sub.add_parser("flatten-wikidata", help="one site -> title JSON object per entity")
     w.add_argument("--dump", required=True)
@@ -127,7 +128,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         at = _positions(args.field).get("page")
         result = jobs.language_mapping_job(sql_dump.read_pages(spark, args.from_pages, at),
                                            sql_dump.read_pages(spark, args.to_pages, at), items, args.output,
-                                           args.left, args.right, args.title_mode, mode)
+                                           args.left, args.right, args.title_mode, mode, args.unmatched_out)
     elif args.job == "flatten-wikidata":
         result = jobs.wikidata_flatten_job(spark, args.dump, args.output, mode)
     elif args.job == "xml-to-tsv":

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrec.functions.titles import STRIPPED_CHARS
 from linkrec.session import checkpoint_root
 
 # The default cutoff: revisions must be strictly later than 1 February 2015, 00:00 UTC.
@@ -158,16 +159,34 @@ def edit_history_positions(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES)
     return light_first_edits(revs, max_pages).withColumn("position", F.row_number().over(w))
 
 
-def user_edit_stats(revs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-(user, page) first edits with edit counts, and per-user counts.
+def page_edits(revs: DataFrame) -> DataFrame:
+    """``user_id, page_id, title, ts, n_edits``: each user's edits of a page under one title, with the
+    time of the first.
 
-    Returns ``pairs (user_id, page_id, first_ts, n_edits)`` and ``stats (user_id, n_edits,
-    n_pages, n_titles)``. Input rows must be one per revision.
+    Written once to the checkpoint folder, so that histories, user selection and reported
+    counts all come from one scan of the revisions. Input rows must be one per revision.
     """
-    pairs = revs.groupBy("user_id", "page_id").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_edits"))
-    titles = revs.select("user_id", "title").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("n_titles"))
-    per_user = pairs.groupBy("user_id").agg(F.sum("n_edits").alias("n_edits"), F.count(F.lit(1)).alias("n_pages"))
-    return pairs, per_user.join(titles, "user_id")
+    checkpoint_root(revs.sparkSession)
+    return revs.groupBy("user_id", "page_id", "title").agg(
+        F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n_edits")).checkpoint()
+
+
+def user_edit_stats(edits: DataFrame) -> DataFrame:
+    """``user_id, n_edits, n_pages, n_titles, n_stripped_titles`` of :func:`page_edits` rows.
+
+    Titles are counted as stored and without backslashes, apostrophes, parentheses and commas.
+    """
+    return edits.groupBy("user_id").agg(
+        F.sum("n_edits").alias("n_edits"), F.count_distinct("page_id").alias("n_pages"),
+        F.count_distinct("title").alias("n_titles"),
+        F.count_distinct(F.translate("title", STRIPPED_CHARS, "")).alias("n_stripped_titles"))
+
+
+def _histories_of(edits: DataFrame, stats: DataFrame, chosen: Column, max_pages: int) -> DataFrame:
+    # The few heavy editors go first, by a small join, so that their many pages are not shuffled by user.
+    light = drop_heavy_editors(edits, stats.where(F.col("n_pages") > max_pages))
+    keep = stats.where((F.col("n_pages") <= max_pages) & chosen).select("user_id")
+    return _collect_history(first_edits(light.join(keep, "user_id", "left_semi")))
 
 
 def unique_edit_histories(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
@@ -178,13 +197,30 @@ def unique_edit_histories(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     fails) and edits minus distinct pages is at most ``max_repeats``. Input rows must be one
     per revision (``filter_revisions`` with ``distinct=True``).
     """
-    pairs, stats = user_edit_stats(revs)
-    keep = stats.where(
-        (F.col("n_pages") <= max_pages)
-        & (F.col("n_pages") == F.col("n_titles"))
-        & (F.col("n_edits") - F.col("n_pages") <= max_repeats)
-    ).select("user_id")
-    return _collect_history(pairs.join(keep, "user_id", "left_semi"))
+    return unique_histories_of(page_edits(revs), max_pages, max_repeats)
+
+
+def unique_histories_of(edits: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                        max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
+    """:func:`unique_edit_histories` from :func:`page_edits` rows."""
+    chosen = (F.col("n_pages") == F.col("n_titles")) & (F.col("n_edits") - F.col("n_pages") <= max_repeats)
+    return _histories_of(edits, user_edit_stats(edits), chosen, max_pages)
+
+
+def title_form_histories(revs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                         max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
+    """Histories with each user's titles counted as stored and stripped, to see whom the lossy form changes.
+
+    ``user_id, page_ids, n_titles, n_stripped_titles, unique_exact, unique_stripped``; the flags say
+    whether :func:`unique_edit_histories` keeps the user under that form of titles.
+    """
+    edits = page_edits(revs)
+    stats = user_edit_stats(edits)
+    rare = F.col("n_edits") - F.col("n_pages") <= max_repeats
+    return _histories_of(edits, stats, F.lit(True), max_pages).join(stats, "user_id").select(
+        "user_id", "page_ids", "n_titles", "n_stripped_titles",
+        (rare & (F.col("n_titles") == F.col("n_pages"))).alias("unique_exact"),
+        (rare & (F.col("n_stripped_titles") == F.col("n_pages"))).alias("unique_stripped"))
 
 
 def bounded_edit_sets(revs: DataFrame, min_pages: int = 10, max_pages: int = 200, max_delta: int = 10) -> DataFrame:
@@ -193,14 +229,14 @@ def bounded_edit_sets(revs: DataFrame, min_pages: int = 10, max_pages: int = 200
 
     Input rows must be one per revision. Users are chosen on counts before any list is built.
     """
-    pairs, stats = user_edit_stats(revs)
-    keep = stats.where(
-        F.col("n_pages").between(min_pages, max_pages)
+    edits = page_edits(revs)
+    chosen = (
+        (F.col("n_pages") >= min_pages)
         & (F.abs(F.col("n_edits") - F.col("n_pages")) < max_delta)
         & (F.col("n_pages") == F.col("n_titles"))
-    ).select("user_id")
-    chosen = pairs.join(keep, "user_id", "left_semi")
-    return chosen.groupBy("user_id").agg(F.array_sort(F.collect_list("page_id")).alias("page_ids"))
+    )
+    histories = _histories_of(edits, user_edit_stats(edits), chosen, max_pages)
+    return histories.select("user_id", F.array_sort("page_ids").alias("page_ids"))
 
 
 def editor_activity_histogram(revs: DataFrame, below: int = 500) -> DataFrame:

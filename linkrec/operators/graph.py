@@ -7,10 +7,11 @@ instead of two aggregations and two outer joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrec.operators.skew import DEFAULT_SUPPORT, frequent_values_of, split_hot_join
+from linkrec.session import checkpoint_root
 
 DEFAULT_MAX_RATE = 20
 
@@ -66,9 +67,13 @@ def clean_graph(edges: DataFrame, max_rate: int = DEFAULT_MAX_RATE,
     without edges); ``edges`` are the input edges, repeats kept, with both ends surviving.
     The survivor set is keyed like the degree aggregation, so the two semi joins shuffle
     only the edge side. Edges of hub vertices, which hold more than ``hot_support`` of
-    the edge ends, are spread over several portions.
+    the edge ends, are spread over several portions. The survivors are checkpointed, as both
+    joins and most callers' counts read them.
     """
     vertices = surviving_vertices(vertex_degrees(edges), max_rate)
+    if not edges.isStreaming:
+        checkpoint_root(edges.sparkSession)
+        vertices = vertices.checkpoint()
     ids = vertices.select("id")
     hot_src = hot_dst = None
     if hot_support is not None and not edges.isStreaming:
@@ -91,3 +96,54 @@ def out_rate_histogram(edges: DataFrame, limit: int = 100) -> DataFrame:
     """``out_rate, n``: vertices per rate for the ``limit`` highest rates, highest first."""
     hist = vertex_degrees(edges).groupBy("out_rate").agg(F.count(F.lit(1)).alias("n"))
     return hist.orderBy(F.desc("out_rate")).limit(limit)
+
+
+def number_vertices(vertices: DataFrame) -> DataFrame:
+    """``id, node``: the vertices numbered from 0 without gaps, in no particular order.
+
+    Rows are numbered within their partition and shifted by the sizes of the partitions before,
+    so only one row per partition is brought together.
+    """
+    checkpoint_root(vertices.sparkSession)
+    placed = vertices.select("id", F.monotonically_increasing_id().alias("at")).checkpoint()
+    part = F.shiftright("at", 33)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    starts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    return placed.withColumn("part", part).join(F.broadcast(starts), "part").select(
+        "id", (F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("node"))
+
+
+def renumber_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``src, dst`` with both ends replaced by their ``node`` of :func:`number_vertices`."""
+    hot = frequent_values_of(edges, ["src", "dst"])
+    for end in ("src", "dst"):
+        named = numbers.select(F.col("id").alias(end), F.col("node").alias(f"{end}_node"))
+        edges = split_hot_join(edges, named, end, "inner", hot[end])
+    return edges.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
+
+
+def link_importance(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps: int = 4) -> DataFrame:
+    """``id, rank``: the chance of meeting each vertex on an endless walk along the edges.
+
+    The walk follows a random edge with chance ``damping`` and else, or where no edge starts, goes on at
+    a random vertex; ranks sum to 1. Going on from ends of the graph adds the same to every vertex, so
+    it is left out of the rounds and comes back when the result is scaled to the sum 1.
+
+    Repeated edges are merged with a weight first. Every ``steps`` rounds the ranks are checkpointed;
+    the rounds end when none changed by more than ``tolerance`` of itself in the last one.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    links = pairs.join(out, "src").select("src", "dst", (damping * F.col("n") / F.col("out")).alias("share")).checkpoint()
+    ranks = endpoints(edges).distinct().select("id", F.lit(1.0).alias("x")).checkpoint()
+    while not ranks.isEmpty():
+        for _ in range(steps):
+            passed = links.join(ranks.select(F.col("id").alias("src"), "x"), "src").groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.col("x") * F.col("share")).alias("met"))
+            ranks = ranks.select("id", F.col("x").alias("before")).join(passed, "id", "left").select(
+                "id", (1 + F.coalesce("met", F.lit(0.0))).alias("x"), "before")
+        ranks = ranks.checkpoint()
+        if ranks.agg(F.max(F.abs(F.col("x") - F.col("before")) / F.col("x"))).first()[0] <= tolerance:
+            break
+    return ranks.select("id", (F.col("x") / ranks.agg(F.sum("x")).scalar()).alias("rank"))

@@ -8,10 +8,11 @@ and ranks all training pages for each held-out user.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrec.functions.random import uniform
+from linkrec.operators.skew import frequent_values, split_hot_join
 from linkrec.session import checkpoint_root
 
 INT_MAX = 2**31 - 1
@@ -84,15 +85,23 @@ def recommend(model: ALSModel, users: DataFrame, k: int = 100, exclude: DataFram
     """``user_id, recommended``: the ``k`` best-scored pages per known user, best first.
 
     With ``exclude`` (``user_id, page_id`` pairs, usually the training rows) those pages are
-    removed: ``k`` plus the longest excluded list are requested, so ``k`` remain whenever
-    enough pages exist.
+    removed. Longer lists are requested for that: users are grouped by the number of their excluded
+    pages, doubling from group to group, so ``k`` remain whenever enough pages exist and a long
+    history lengthens no list but those of its own group.
     """
     users = users.select("user_id").distinct()
     if exclude is None:
         return _rec_ids(model.recommendForUserSubset(users, k))
     seen = exclude.select("user_id", "page_id").join(users, "user_id", "left_semi")
-    longest = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    wide = _rec_ids(model.recommendForUserSubset(users, k + int(longest)))
+    checkpoint_root(users.sparkSession)
+    n_seen = seen.distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    extra = F.pow(2, F.ceil(F.log2(1 + F.coalesce("n", F.lit(0))))) - 1
+    sized = users.join(n_seen, "user_id", "left").select("user_id", extra.cast("int").alias("extra")).checkpoint()
+    groups = sorted(r.extra for r in sized.select("extra").distinct().collect())  # at most 31 sizes
+    wide = _rec_ids(model.recommendForUserSubset(sized.where("false"), k))
+    for n in groups:
+        wide = wide.unionByName(_rec_ids(model.recommendForUserSubset(sized.where(F.col("extra") == n), k + n)))
+    wide = wide.checkpoint()
     ranked = wide.select("user_id", F.posexplode("recommended").alias("pos", "page_id"))
     fresh = ranked.join(seen, ["user_id", "page_id"], "left_anti")
     ordered = F.sort_array(F.collect_list(F.struct("pos", "page_id")))
@@ -130,3 +139,20 @@ def popularity_ranking_inputs(histories: DataFrame, k: int = 100) -> DataFrame:
         F.coalesce(top_list.scalar(), F.array().cast("array<bigint>")).alias("recommended"),
         F.array(F.element_at("page_ids", -1)).alias("actual"),
     )
+
+
+def recommend_linked(pairs: DataFrame, edges: DataFrame, k: int = 100) -> DataFrame:
+    """``user_id, position, page_id, n_links``: the ``k`` unedited pages that most of a user's pages link to.
+
+    ``pairs`` has one row per ``user_id, page_id``. Repeated links from a page count once; ties go to the
+    smaller page id. A page that very many users edited is joined with its links in several portions.
+    """
+    links = edges.distinct().select(F.col("src").alias("page_id"), "dst")
+    met = split_hot_join(pairs, links, "page_id", "inner", frequent_values(pairs, "page_id"))
+    votes = met.select("user_id", F.col("dst").alias("page_id"), F.lit(1).alias("link"), F.lit(0).alias("own"))
+    own = pairs.select("user_id", "page_id", F.lit(0).alias("link"), F.lit(1).alias("own"))
+    counted = votes.unionByName(own).groupBy("user_id", "page_id").agg(
+        F.sum("link").alias("n_links"), F.max("own").alias("own")).where("own = 0")
+    best = Window.partitionBy("user_id").orderBy(F.desc("n_links"), "page_id")
+    return counted.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "user_id", "position", "page_id", "n_links")

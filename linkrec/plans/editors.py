@@ -141,3 +141,21 @@ def unique_edit_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minor_edit_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edit history job run over minor edits only."""
     return _history_job(spark, tables_dir, "minor-edit-histories", minor=True)
+
+
+STRIPPED_EDIT_HISTORIES_SQL = f"""
+WITH kept AS ({FILTERED_REVISIONS_SQL.replace("FROM revision", "FROM fr_revision")}),
+pairs AS (SELECT user_id, page_id, min(ts) AS first_ts FROM kept GROUP BY user_id, page_id),
+hist AS (SELECT user_id, list(page_id ORDER BY first_ts, page_id) AS page_ids FROM pairs GROUP BY user_id),
+stats AS (SELECT user_id, count(*) AS e, count(DISTINCT page_id) AS p, count(DISTINCT title) AS t,
+                 count(DISTINCT translate(title, '\\''(),', '')) AS s FROM kept GROUP BY user_id)
+SELECT user_id, page_ids, t AS n_titles, s AS n_stripped_titles, t = p AND e - p <= 20 AS unique_exact,
+       s = p AND e - p <= 20 AS unique_stripped
+FROM hist JOIN stats USING (user_id) WHERE p <= 1000
+"""
+
+
+def stripped_edit_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histories of the French wiki's editors, with how many titles the lossy title form merges."""
+    revs = revisions_table(spark, tables_dir, "fr_revision")
+    return editors.title_form_histories(editors.filter_revisions(revs))

@@ -108,9 +108,28 @@ def graph_cleaning_job(edges, output: str | None = None, max_rate: int = graph.D
     if output:
         sinks.write_edge_list(kept, output, mode)
         paths["edges"] = output
+        kept = read_edge_list(kept.sparkSession, output)
     return JobResult(kept, paths, count_frame(surviving_vertices=vertices, kept_edges=kept))
 
 
+def labelled_graph_job(edges: DataFrame, pages: DataFrame, topics: DataFrame, out: str,
+                       max_rate: int = graph.DEFAULT_MAX_RATE, mode: str = "errorifexists") -> JobResult:
+    """Write a cleaned link graph in the form that graph-learning tools load.
+
+    ``out/nodes`` (Parquet) has one row per surviving vertex: ``page_id, node, title, topics``, with
+    ``node`` numbered from 0 without gaps. ``out/edges`` has the kept edges as ``node<TAB>node``.
+    """
+    vertices, kept = graph.clean_graph(edges, max_rate)
+    numbers = graph.number_vertices(vertices)
+    titles = pages.groupBy("page_id").agg(F.min("title").alias("title"))
+    labels = topics.groupBy("page_id").agg(F.array_sort(F.collect_set("category")).alias("topics"))
+    nodes = numbers.withColumnRenamed("id", "page_id").join(titles, "page_id", "left").join(labels, "page_id", "left")
+    nodes.select("page_id", "node", "title", F.coalesce("topics", F.array().cast("array<string>")).alias("topics")) \
+        .write.mode(mode).parquet(f"{out}/nodes")
+    sinks.write_edge_list(graph.renumber_edges(kept, numbers), f"{out}/edges", mode)
+    return JobResult(edges.sparkSession.read.parquet(f"{out}/nodes"), {"nodes": f"{out}/nodes", "edges": f"{out}/edges"})
+
+
 def out_rate_analysis_job(edges, limit: int = 100, spark: SparkSession | None = None) -> JobResult:
     """Vertices per out/in rate for the ``limit`` highest rates, ordered by rate descending."""
     return JobResult(graph.out_rate_histogram(_edges(spark, edges), limit))
@@ -138,10 +157,12 @@ def neighborhood_sampling_job(edges, output: str | None = None, n_samples: int =
 
 def language_mapping_job(left_pages: DataFrame, right_pages: DataFrame, items: DataFrame, output: str | None,
                          left_site: str = "enwiki", right_site: str = "ukwiki", title_mode: str = "exact",
-                         mode: str = "errorifexists") -> JobResult:
+                         mode: str = "errorifexists", unmatched_out: str | None = None) -> JobResult:
     """Map left-wiki article ids to right-wiki article ids through shared entity sitelinks.
 
     Writes ``left_id right_id`` lines. Counts: usable title pairs and right-wiki target articles.
+    For debugging, all title pairs without a right-wiki article are written to ``unmatched_out`` as
+    JSON lines.
     """
     languages.check_site(left_site)
     languages.check_site(right_site)
@@ -151,10 +172,27 @@ def language_mapping_job(left_pages: DataFrame, right_pages: DataFrame, items: D
     if output:
         sinks.write_language_mapping(mapped, output, mode)
         paths["mapping"] = output
+        ids = F.split("value", " ")
+        mapped = items.sparkSession.read.text(output).select(
+            ids[0].cast("bigint").alias("left_id"), ids[1].cast("bigint").alias("right_id"))
+    if unmatched_out:
+        languages.unmatched_titles(pairs, right_pages, title_mode=title_mode).write.mode(mode).json(unmatched_out)
+        paths["unmatched"] = unmatched_out
     targets = links.non_redirect_articles(right_pages)
     return JobResult(mapped, paths, count_frame(title_pairs=pairs, target_articles=targets))
 
 
+def language_mapping_job_from_dumps(spark: SparkSession, left_path: str, right_path: str, entities_path: str,
+                                    output: str, fields: Mapping[str, int] | None = None,
+                                    partitions: int | None = None, **options) -> JobResult:
+    """The language mapping job over two page dumps and an entity dump. ``fields`` gives positions, from 0,
+    that differ from the page reader's own, as in ``{"is_redirect": 5}``."""
+    return language_mapping_job(
+        sql_dump.read_pages(spark, left_path, fields, partitions),
+        sql_dump.read_pages(spark, right_path, fields, partitions),
+        read_wikidata_sitelinks(spark, entities_path), output, **options)
+
+
 def wikidata_flatten_job(spark: SparkSession, dump_path: str, output: str, mode: str = "errorifexists") -> JobResult:
     """Flatten a Wikidata JSON dump into one ``{site: title}`` JSON line per entity with sitelinks.
 
@@ -200,15 +238,15 @@ def edit_history_job(revisions: DataFrame, output: str, min_date=editors.DEFAULT
     """
     if not output:
         raise ValueError("edit_history_job needs an output path")
-    kept_all = editors.filter_revisions(revisions, min_date, min_bytes, minor, distinct=True)
+    edits = editors.page_edits(editors.filter_revisions(revisions, min_date, min_bytes, minor))
     if unique:
-        histories = editors.unique_edit_histories(kept_all, max_pages, max_repeats)
+        histories = editors.unique_histories_of(edits, max_pages, max_repeats)
     else:
-        kept = editors.filter_revisions(revisions, min_date, min_bytes, minor, distinct=False)
-        histories = editors.edit_histories(kept, max_pages)
+        histories = editors.edit_histories(edits, max_pages)
     sinks.write_histories(histories, output, mode)
-    heavy = editors.heavy_editors(kept_all, max_pages)
-    return JobResult(histories, {"histories": output}, count_frame(kept_revisions=kept_all, heavy_editors=heavy))
+    kept = edits.agg(F.coalesce(F.sum("n_edits"), F.lit(0)).alias("n")).select(F.lit("kept_revisions").alias("name"), "n")
+    counts = kept.unionByName(count_frame(heavy_editors=editors.heavy_editors(edits, max_pages)))
+    return JobResult(read_histories(revisions.sparkSession, output), {"histories": output}, counts)
 
 
 def edit_history_job_from_tsv(spark: SparkSession, revisions_path: str, output: str, **options) -> JobResult:

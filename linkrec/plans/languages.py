@@ -120,11 +120,9 @@ def non_redirect_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the language mapping job (enwiki to ukwiki); returns the written id pairs read back."""
-    out = scratch_path(spark, "language-mapping")
-    jobs.language_mapping_job(pages_table(spark, tables_dir, "en_page"), pages_table(spark, tables_dir, "uk_page"),
-                              _items(spark, tables_dir), out)
-    parts = F.split("value", " ")
-    return spark.read.text(out).select(parts[0].cast("bigint").alias("left_id"), parts[1].cast("bigint").alias("right_id"))
+    return jobs.language_mapping_job(
+        pages_table(spark, tables_dir, "en_page"), pages_table(spark, tables_dir, "uk_page"),
+        _items(spark, tables_dir), scratch_path(spark, "language-mapping")).output
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -260,3 +260,25 @@ def article_topics_written(spark: SparkSession, path: str) -> DataFrame:
     """Read ``page_id<TAB>category`` topic lines back."""
     parts = F.split("value", "\t", 2)
     return spark.read.text(path).select(parts[0].cast("bigint").alias("page_id"), parts[1].alias("category"))
+
+
+LABELLED_PAGES_SQL = f"""
+WITH d AS ({ARTICLE_GRAPH_DEGREES_SQL}), t AS ({ARTICLE_TOPICS_SQL})
+SELECT id AS page_id, (SELECT min(title) FROM en_page p WHERE p.page_id = d.id) AS title,
+       coalesce((SELECT list_sort(list(DISTINCT category)) FROM t WHERE t.page_id = d.id), []) AS topics
+FROM d WHERE in_degree > 0 AND out_degree > 0 AND out_rate <= 20
+"""
+
+
+def labelled_article_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned article graph as numbered nodes with titles and topics, and edges between the
+    numbers; returns the nodes."""
+    pages = _pages(spark, tables_dir)
+    topics = links.article_topics(pages, categorylinks_table(spark, tables_dir))
+    return jobs.labelled_graph_job(_materialized_edges(spark, tables_dir), pages, topics,
+                                   scratch_path(spark, "labelled-graph")).output
+
+
+def article_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every article by the links that lead to it, to find central ones."""
+    return graph.link_importance(_materialized_edges(spark, tables_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrec.operators import editors, metrics, recommend
 from linkrec.plans import jobs
 from linkrec.plans.editors import EDIT_HISTORY_POSITIONS_SQL, EDIT_HISTORY_SQL
+from linkrec.plans.links import ARTICLE_EDGES_SQL, article_edges
 from linkrec.session import checkpoint_root, filesystem, scratch_path
 from linkrec.sinks.text import write_factors
 from linkrec.sources.histories import read_histories
@@ -193,3 +194,20 @@ def als_factors_export(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(side).alias("side"), parts[0].cast("bigint").alias("id"),
             F.slice(parts, 2, model.rank).cast("array<float>").alias("factors")))
     return sides[0].unionByName(sides[1])
+
+
+LINKED_ARTICLE_RECOMMENDATIONS_SQL = f"""
+WITH own AS (SELECT user_id, page_id FROM ({EDIT_HISTORY_POSITIONS_SQL})),
+e AS (SELECT DISTINCT src, dst FROM ({ARTICLE_EDGES_SQL})),
+c AS (SELECT user_id, dst AS page_id, count(*) AS n_links FROM own JOIN e ON e.src = own.page_id GROUP BY user_id, dst),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_links DESC, page_id) AS position
+      FROM c ANTI JOIN own USING (user_id, page_id))
+SELECT user_id, position, page_id, n_links FROM r WHERE position <= 100
+"""
+
+
+def linked_article_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 unedited articles that most of an editor's articles link to, a rival to the factor model."""
+    kept = editors.filter_revisions(revisions_table(spark, tables_dir), distinct=False)
+    pairs = editors.light_first_edits(kept).select("user_id", "page_id")
+    return recommend.recommend_linked(pairs, article_edges(spark, tables_dir))

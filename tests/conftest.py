@@ -6,7 +6,7 @@ import pytest
 from linkrec.session import local_session
 
 TABLES = ["en_page", "en_redirect", "en_pagelink", "en_categorylink", "uk_page", "wikidata_item", "revision",
-          "link_edge"]
+          "fr_revision", "link_edge"]
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,16 @@
 import re
 from collections import Counter, defaultdict, deque
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkrec.operators import graph, sampling
-from tests.fixtures import EDGE_SCHEMA, GRAPH, frame
+from linkrec.plans import links
+from linkrec.plans.jobs import labelled_graph_job
+from linkrec.sources.edges import read_edge_list
+from tests.fixtures import EDGE_SCHEMA, GRAPH, PAGE_SCHEMA, PAGES, frame
+from tests.oracle import assert_same
 
 
 def test_size_and_degrees(spark):
@@ -130,3 +136,37 @@ def test_written_samples_equal_the_returned_rows(spark, small_tables):
 
     rows = graphs.neighborhood_samples_written(spark, small_tables).collect()
     assert rows and all(r.matches and len(r.samples) == 50 for r in rows)
+
+
+@pytest.mark.parametrize("edges", [
+    GRAPH, [(1, 2)], [(1, 1)], [(i, (i * 7 + 3) % 50) for i in range(40)] + [(i, 0) for i in range(60)],
+    [(i, i + 1) for i in range(30)] + [(30, 29)], []])
+def test_link_importance_solves_its_equation(spark, edges):
+    ids = sorted({v for e in edges for v in e})
+    at = {v: i for i, v in enumerate(ids)}
+    walk = np.zeros((len(ids), len(ids)))
+    for a, b in edges:
+        walk[at[b], at[a]] += 1
+    out = walk.sum(0)
+    walk = np.where(out > 0, walk / np.maximum(out, 1), 1 / max(len(ids), 1))
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * walk, np.full(len(ids), 0.15 / max(len(ids), 1)))
+    got = {r.id: r["rank"] for r in graph.link_importance(frame(spark, edges, EDGE_SCHEMA)).collect()}
+    assert sorted(got) == ids
+    assert all(abs(got[v] - want[at[v]]) <= 0.01 * want[at[v]] for v in ids)
+
+
+def test_labelled_graph_equals_the_clean_graph(spark, small_tables):
+    nodes = links.labelled_article_graph(spark, small_tables)
+    numbers = sorted(r.node for r in nodes.collect())
+    assert numbers == list(range(len(numbers))) and numbers
+    assert_same(nodes.drop("node"), small_tables, links.LABELLED_PAGES_SQL)
+
+
+def test_labelled_graph_edges_use_the_nodes_numbers(spark, tmp_out):
+    edges = frame(spark, GRAPH, EDGE_SCHEMA)
+    result = labelled_graph_job(edges, frame(spark, PAGES, PAGE_SCHEMA),
+                                frame(spark, [(1, "b"), (1, "a"), (1, "b")], "page_id bigint, category string"), tmp_out)
+    nodes = {r.node: r for r in result.output.collect()}
+    written = [(nodes[r.src].page_id, nodes[r.dst].page_id) for r in read_edge_list(spark, result.paths["edges"]).collect()]
+    assert sorted(written) == sorted(tuple(r) for r in graph.clean_graph(edges)[1].collect()) and written
+    assert {r.page_id: (r.title, r.topics) for r in nodes.values()}[1] == ("Alpha", ["a", "b"])

@@ -73,3 +73,21 @@ def test_written_factors_are_the_models(spark, small_tables):
     held = {("user", r.id): list(r.features) for r in model.userFactors.collect()}
     held |= {("page", r.id): list(r.features) for r in model.itemFactors.collect()}
     assert written == held and held
+
+
+def test_long_histories_lengthen_no_other_list(trained, spark):
+    _, train, test, model = trained
+    users = spark.createDataFrame([(1,), (2,), (4,)], "user_id bigint")
+    # Made-up exclusions of very different lengths: none, 3 pages and 50 pages.
+    seen = [(2, p) for p in range(1, 4)] + [(4, p) for p in range(1, 51)]
+    excluded = spark.createDataFrame(seen, "user_id bigint, page_id bigint")
+    full = {r.user_id: r.recommended for r in recommend.recommend(model, users, 60).collect()}
+    got = {r.user_id: r.recommended for r in recommend.recommend(model, users, 5, exclude=excluded).collect()}
+    assert got == {u: [p for p in full[u] if (u, p) not in seen][:5] for u in (1, 2, 4)}
+
+
+def test_linked_pages_are_ranked_by_linking_pages(spark):
+    pairs = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "user_id bigint, page_id bigint")
+    edges = spark.createDataFrame([(10, 20), (10, 20), (11, 20), (10, 19), (11, 10), (10, 21), (12, 12)], "src bigint, dst bigint")
+    got = sorted(tuple(r) for r in recommend.recommend_linked(pairs, edges, 2).collect())
+    assert got == [(1, 1, 20, 2), (1, 2, 19, 1)]
