@@ -7,11 +7,12 @@ make a band; with the default 32 bands of 5, two texts of similarity 0.8 share a
 probability 0.999997.
 
 Texts with equal shingle sets form one class at once, so thousands of copies cost as much as
-one text afterwards. Classes that share a band are compared with two members of that bucket,
-not with each other, which keeps the pairs linear in the bucket's size. A pair is a link only if
-the Jaccard similarity of the full sets reaches the threshold. Buckets whose members then
-still lie in different components are compared again with other members, until a round finds
-no new link.
+one text afterwards. Classes that share a band are compared round by round with about two members
+of that bucket, its hubs, then with four times as many, and only while the two lie in different
+components: a group of similar texts is connected by its first hubs. A pair is a link only if
+the Jaccard similarity of the full sets reaches the threshold. A bucket is done when all its
+members are in one component or each was a hub, so every pair that shares a band is either
+compared or already connected.
 
 Words are runs without ASCII white space, A-Z in lower case. A text of fewer words than a
 shingle has one shingle of all its words; one without words, or null, has none and is linked
@@ -150,20 +151,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = labelled.join(repeated, "doc_id").where("c <> b").select(F.col("c").alias("a"), "b").checkpoint()
     merges: list[DataFrame] = []
     tried = None
+    done, step = 0, 2
+    turn = F.xxhash64("a") / 2.0**64 + 0.5  # from 0 to 1: when a member is a hub, as a share of its bucket
     while True:
         if not found.isEmpty():
             merges.append(connected_components(found))
             members = _relabelled(members, "c", merges[-1]).checkpoint()
-        elif tried is not None:
-            break
-        order = F.col("a") if tried is None else F.xxhash64("a", F.lit(len(merges)))
-        member = F.struct(order.alias("o"), "a", "n_shingles", "c")
         buckets = members.groupBy("bucket").agg(
-            F.min(member).alias("lo"), F.max(member).alias("hi"), F.min("c").alias("c0"), F.max("c").alias("c1"))
-        buckets = buckets.where("c0 <> c1").select("bucket", "lo", "hi").checkpoint()
+            F.count("*").alias("size"), F.min("c").alias("c0"), F.max("c").alias("c1"))
+        buckets = buckets.where((F.col("c0") != F.col("c1")) & (F.col("size") > done)).select("bucket", "size").checkpoint()
+        if buckets.isEmpty():
+            break
         members = members.join(buckets.select("bucket"), "bucket")  # the other buckets are done
-        hubs = buckets.select("bucket", F.explode(F.array("lo", "hi")).alias("hub"))
-        near = members.join(hubs, "bucket").where(F.col("c") != F.col("hub.c")).where(
+        place = turn * F.col("size")
+        hubs = members.join(buckets, "bucket").where((place >= done) & (place < done + step)).select(
+            "bucket", F.struct(turn.alias("turn"), "a", "n_shingles", "c").alias("hub"))
+        done, step = done + step, 4 * step
+        near = members.join(hubs, "bucket").where((F.col("c") != F.col("hub.c")) & (turn >= F.col("hub.turn"))).where(
             100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
         one, other = F.struct("a", "c"), F.struct("hub.a", "hub.c")
         pairs = near.select(F.greatest(one, other).alias("x"), F.least(one, other).alias("y")).distinct().select(
