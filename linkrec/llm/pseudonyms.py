@@ -1,12 +1,18 @@
 """Replace personal numbers and dates by format-preserving pseudonyms.
 
 Candidates are found by their shape and validated: payment cards by their check digit,
-IBANs by their remainder, North American phone numbers and US social security numbers by their
-numbering rules, IPv4 addresses by range and dates by the calendar. A valid value is read as one
-number within its format and sent through a keyed Feistel network that permutes exactly the
-values of that format: the pseudonym is valid too, different values stay different, and equal
-values get equal pseudonyms in every document. Local parts of e-mail addresses are treated the
-same way. Whoever has the key can reverse the permutation.
+IBANs by their remainder, US social security numbers by their numbering rules, IPv4 addresses by
+range and dates by the calendar. A valid value is read as one number within its format and sent
+through a keyed Feistel network that permutes exactly the values of that format: the pseudonym is
+valid too, different values stay different, and equal values get equal pseudonyms in every
+document. Local parts of e-mail addresses are treated the same way. Whoever has the key can
+reverse the permutation.
+
+Every North American phone number is replaced, also one that the numbering rules rule out; its
+pseudonym is then ruled out too. Cards and IBANs may have other digits or words around them, such as
+an expiry date: each run of groups is tried that looks as they are written. Where a pseudonym would make
+a run valid that was not, the next one in the permutation is taken, so that the way back finds the same
+places; only there a value's pseudonym depends on the digits before it.
 
 A null text stays null; all other text is left as it is, byte for byte.
 """
@@ -110,7 +116,11 @@ def _phone(text: str, key: bytes, back: bool) -> str | None:
     d = re.sub(r"\D", "", text)
     front, n = d[:-10], [int(c) for c in d[-10:]]
     if n[0] < 2 or n[3] < 2:
-        return None
+        value = d[-10:]
+        while True:  # valid numbers have pseudonyms of their own
+            value = str(permute(int(value), 10 ** 10, key, "other phone", back)).zfill(10)
+            if value[0] < "2" or value[3] < "2":
+                return _refill(text, front + value)
     low = [2, 0, 0, 2] + [0] * 6
     new = _mixed(text, [10 - x for x in low], [a - b for a, b in zip(n, low)], key, "phone", back)
     return _refill(text, front + "".join(str(a + b) for a, b in zip(new, low)))
@@ -168,6 +178,26 @@ def _mail(text: str, key: bytes, back: bool) -> str:
 
 _FORMATS: dict[str, Callable[[str, bytes, bool], str | None]] = {
     "card": _card, "iban": _iban, "phone": _phone, "intl": _phone, "ssn": _ssn, "ip": _ip, "iso": _iso, "dmy": _dmy}
+#: How values are written that consist of groups.
+_GROUPS = {
+    "card": re.compile(r"[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1(?:\d|\d{4}(?:\1\d{3})?)|\d{3}([ -])\d{6}\2\d{4,5}"
+                       r"|\d{5}[ -]\d{13})", re.A),
+    "iban": re.compile(r"\w{15,34}|\w{4}(?: \w{4}){2,7}(?: \w{1,4})?", re.A)}
+
+
+def _ends(kind: str, text: str, inner: bool) -> list[int]:
+    """Where a value that starts ``text`` may end, in the order to try.
+
+    What follows a card is mostly its expiry date or code, so the fewest groups come first. Part of an
+    IBAN must not be taken for the whole, so there the most groups come first. Groups of other sizes
+    count only as a whole, and not when ``inner`` says that they are the rest of a longer ``text``:
+    among the runs of any list of numbers some pass the check.
+    """
+    if kind not in _GROUPS:
+        return [len(text)]
+    ends = [m.start() for m in re.finditer(r"[ -]|$", text)]
+    usual = [e for e in ends if _GROUPS[kind].fullmatch(text, 0, e)]
+    return (usual if kind == "card" else usual[::-1]) + [len(text)] * (not inner and ends[-1] not in usual)
 
 
 def replacer(key: bytes, back: bool = False) -> Callable[[str | None], tuple[str | None, int]]:
@@ -180,11 +210,27 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str | None], tuple[str
             return None, 0
         n = 0
 
-        def new(m: re.Match) -> str:
+        def new_line(line: str) -> str:
             nonlocal n
-            value = known(m.lastgroup, m[0]) if m.lastgroup else None
-            n += value is not None
-            return m[0] if value is None else value
+            out, done, at, seen = [], 0, 0, 0
+            failed: list[tuple[str, int, int]] = []
+            while m := _SHAPES.search(line, at):
+                kind, start = m.lastgroup, m.start()
+                failed = [f for f in failed if f[2] > start]
+                for end in (start + e for e in _ends(kind, m[0], start < seen)):
+                    value = known(kind, line[start:end])
+                    if value is not None:
+                        while any(known(k, line[a:start] + (value + line[end:b])[:b - start]) for k, a, b in failed):
+                            value = known(kind, value)
+                        out += line[done:start], value
+                        done = at = end
+                        n += 1
+                        break
+                    failed.append((kind, start, end))
+                else:
+                    at = start + re.search(r"[ -]|$", m[0]).start() if kind in _GROUPS else m.end()
+                    seen = max(seen, m.end())
+            return "".join(out) + line[done:]
 
         def new_mail(m: re.Match) -> str:
             nonlocal n
@@ -193,7 +239,7 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str | None], tuple[str
 
         parts = _MAIL.sub(new_mail, text) if "@" in text else text
         if _DIGIT.search(parts):
-            parts = "\n".join([_SHAPES.sub(new, x) if _DIGIT.search(x) else x for x in parts.split("\n")])
+            parts = "\n".join([new_line(x) if _DIGIT.search(x) else x for x in parts.split("\n")])
         return parts, n
 
     return replace

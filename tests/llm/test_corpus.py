@@ -161,6 +161,22 @@ def test_pseudonyms_keep_formats_and_can_be_reversed(spark):
     assert got[20] == got[21] != text and got[1] is None and got[2] == "" and got[7] == "x" * 5000
 
 
+def test_pseudonyms_leave_no_number_in_clear():
+    """Cards, accounts and phone numbers are made up or published for tests."""
+    hide, show = pseudonyms.replacer(b"k" * 16), pseudonyms.replacer(b"k" * 16, back=True)
+    card, iban = "4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00"
+    for before, after in [("", " 12/26"), ("", " 123"), ("12 ", ""), ("2026 ", " 12 26 123"), ("", " 2026-02-01")]:
+        new, n = hide(before + card + after)
+        assert n >= 1 and card not in new and show(new)[0] == before + card + after
+    assert hide(card + " 12/26")[0] == hide(card)[0] + " 12/26"
+    assert hide(iban + " BIC COBADEFF")[0] == hide(iban)[0] + " BIC COBADEFF"
+    phones = ["+1 (017) 555-7713", "117-555-7713", "366-055-7713", "(366) 555-7713"]
+    new = [hide(p)[0] for p in phones]
+    assert all(a != b and show(b)[0] == a for a, b in zip(phones, new)) and new[0].startswith("+1 (")
+    counts = " ".join(map(str, range(10, 99)))
+    assert hide(counts)[1] <= 2
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_parts_have_as_many_tokens_as_the_whole(name):
     from pathlib import Path
