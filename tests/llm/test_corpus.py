@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import defaultdict
 from datetime import date
 from fractions import Fraction
@@ -206,6 +207,24 @@ def test_licenses(spark):
     assert got == {(20, 2, "MIT"), (21, 0, "CC-BY-NC-4.0"), (21, 1, "CC-BY-NC-4.0")}
 
 
+def test_license_texts_in_full_and_wrapped(spark):
+    texts = {k: v[-1] for k, v in licenses.all_templates().items() if not k.startswith(("CC-", "AGPL", "BSD"))}
+    bsd = [t for t in licenses.all_templates()["BSD-2-Clause"] if "THIS SOFTWARE" in t][0]
+    wrap = lambda t: "\n\n".join(textwrap.fill(p, 80) for p in t.split("\n\n"))
+    names = [*texts, "BSD-2-Clause"]
+    rows = [(i, wrap(t)) for i, t in enumerate([*texts.values(), bsd])]
+    filler = " ".join(prose(random.Random(1), 3000))
+    inside = [(100 + i, f"{filler}\n\n{t}\n\n{filler}") for i, t in rows]
+    commented = "/*\n * " + wrap(texts["ISC"]).replace("\n", "\n * ") + "\n */\n" + filler
+    got = defaultdict(dict)
+    for r in licenses.scan_licenses(documents(spark, [*rows, *inside, (200, commented)])).collect():
+        got[r.doc_id][r.line] = r.license
+    assert {names[i]: got[i].get(0) for i, _ in rows} == {n: n for n in names}
+    found = {names[i]: set(got[100 + i].values()) for i, _ in rows}
+    assert all(n in found[n] for n in texts) and found["BSD-2-Clause"]
+    assert "ISC" in got[200].values()
+
+
 def test_revisits(spark):
     rows = [(1, "http://www.Site.example/a/", "2020-01-01 10:00:00", "response", {"etag": "1", "date": "d1", "content-type": "t"}),
             (2, "https://site.example/a#x", "2020-01-01 12:00:00", "revisit", {"etag": "1", "date": "d2"}),
