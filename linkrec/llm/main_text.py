@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree. Parts that declare themselves to be something else (navigation, forms,
-adverts, comments and the like, by element, role or class) are left out. Every other node gets
-a density: characters per tag, lowered by the share of links. The node whose children's
-densities sum highest holds the article. The lowest density on the path from the body to that node is
-the threshold; children of it that stay below and consist mostly of links are dropped.
+adverts, comments and the like, by element, role or class) are left out. Every other node gets a density: characters per tag, lowered by the share of
+links. The node whose children's densities sum highest holds the article or a part of it. The lowest
+density on the path from the body to that node is the threshold: the text begins at the highest node of
+the path that has other children which reach it. Children that stay below and consist mostly of links are
+dropped; outside the article, so is everything else below but headings.
 
 Character references are decoded, white space within a block becomes one space, and blocks are
 joined by line ends. Unclosed and misplaced tags are tolerated. A page without text, an empty
@@ -39,6 +40,7 @@ BLOCKS = frozenset(
 #: Elements that an opening tag of the same group closes.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Node:
@@ -108,7 +110,7 @@ def _density(n: Node, page: Node) -> float:
     return per_tag * max(math.log(n.chars / linked * max(n.tags, 1) / max(n.links, 1)), 0.0) / max(math.log(base), 1.0)
 
 
-def _blocks(node: Node, keep: set[int] | None) -> list[str]:
+def _blocks(node: Node, dropped: set[int]) -> list[str]:
     out: list[str] = []
     run: list[str] = []
 
@@ -124,7 +126,7 @@ def _blocks(node: Node, keep: set[int] | None) -> list[str]:
             end()
         elif isinstance(item, str):
             run.append(item)
-        elif not item.other and (keep is None or item.parent is not node or id(item) in keep):
+        elif not item.other and id(item) not in dropped:
             if item.tag == "br":
                 run.append(" ")
             if item.tag in BLOCKS:
@@ -155,14 +157,24 @@ def extract(html: str | None) -> str:
     best = max(order, key=lambda n: sums[id(n)])
     while best.parent is not None and best.tag not in BLOCKS:
         best = best.parent
-    path, up = [], best
-    while up is not None:
-        path.append(density[id(up)])
-        up = up.parent
-    threshold = min(path)
-    keep = {id(c) for c in best.children
-            if isinstance(c, Node) and (density.get(id(c), 0.0) >= threshold or 2 * c.linked <= c.chars)}
-    return "\n".join(_blocks(best, keep))
+    path = [best]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    threshold = min(density[id(n)] for n in path)
+    dense = lambda n: isinstance(n, Node) and density.get(id(n), 0.0) >= max(threshold, 1e-9)
+    top = 0
+    for i, n in enumerate(path[1:], 1):
+        if any(dense(c) and c.tag in BLOCKS and c is not path[i - 1] for c in n.children):
+            top = i
+    dropped = set()
+    for i, n in enumerate(path[:top + 1]):
+        inside = i == 0 or _within(n, ("article", "main"))
+        parts = [n] if i == 0 else [n, *(c for c in n.children if dense(c) and c is not path[i - 1])]
+        for part in parts:
+            loose = inside or part is not n
+            dropped |= {id(c) for c in part.children if isinstance(c, Node) and density.get(id(c), 0.0) < threshold
+                        and (2 * c.linked > c.chars or not loose and c.tag not in HEADINGS)}
+    return "\n".join(_blocks(path[top], dropped))
 
 
 def main_text(html: str | Column) -> Column:

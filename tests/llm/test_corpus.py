@@ -200,6 +200,18 @@ def test_main_text():
     assert [main_text.extract(x) for x in (None, "", "<", "<p", "plain")] == ["", "", "<", "<p", "plain"]
 
 
+def test_main_text_of_articles_in_parts():
+    """The pages are made up."""
+    p = lambda k, n=10: "".join(f"<p>Part {k} paragraph {i} goes on with quite a few more plain words.</p>" for i in range(n))
+    lines = lambda k, n=10: [f"Part {k} paragraph {i} goes on with quite a few more plain words." for i in range(n)]
+    menu = "<div>" + "".join(f"<a href=/{i}>Other page {i}</a> " for i in range(20)) + "</div>"
+    both = lines(1) + lines(2, 8)
+    for page in (f"<article><section>{p(1)}</section><section>{p(2, 8)}</section></article>",
+                 f"<div><div><section>{p(1)}</section></div><div><section>{p(2, 8)}</section></div></div>",
+                 f"<article><ul>{p(1).replace('p>', 'li>')}</ul>{p(2, 8)}</article>"):
+        assert main_text.extract(f"<body>{menu}{page}{menu}<div>(c) Site</div></body>").split("\n") == both
+
+
 def test_licenses(spark):
     docs = documents(spark, [*ODD, (20, "Intro line\nReleased under the MIT license\nend"), (21, "Licensed under CC BY-NC 4.0."),
                              (22, "the license of a bird is released")])
