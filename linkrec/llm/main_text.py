@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree. Parts that declare themselves to be something else (navigation, forms,
-adverts, comments and the like, by element, role or class) are left out. Every other node gets a density: characters per tag, lowered by the share of
+adverts, comments and the like, by element, role or class) are left out, unless they hold the article
+or most of the page's text. Every other node gets a density: characters per tag, lowered by the share of
 links. The node whose children's densities sum highest holds the article or a part of it. The lowest
 density on the path from the body to that node is the threshold: the text begins at the highest node of
 the path that has other children which reach it. Children that stay below and consist mostly of links are
@@ -27,13 +28,19 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar[a-z]*|footer[a-z]*"
+         r"|comments?|disqus|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related"
+         r"|complementary|contentinfo|search|login|widget[a-z]*)")
+#: A whole name of such words, also with a word for its place or shape: "site-footer", but not "has-sidebar".
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer\w*"
-    r"|comments?|disqus|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related"
-    r"|complementary|contentinfo|search|login|widget\w*)(?:$|[\s_-])", re.I)
+    rf"(?<!\S)(?:(?:site|page|main|top|bottom|left|right)[_-])?{_WORD}(?:[_-](?:{_WORD}|\d+|bar|box|list|links?|buttons?|area"
+    r"|section|block|body|form|posts?))*(?!\S)", re.I)
+_COMMENTS = re.compile(r"(?<!\S)(?:comments?|disqus)(?![a-z])", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 OTHER = frozenset("nav footer aside form button select dialog menu head".split())
+#: Never the article; a form can be wrapped around the whole page.
+ASIDES = OTHER - {"form"}
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -54,6 +61,7 @@ class Node:
 
 def parse(html: str) -> Node:
     root = node = Node("body", None)
+    others: dict[int, bool] = {}  # parts to leave out, and whether they are comments
     for m in _TOKEN.finditer(html):
         if m[5]:
             node.children.append(m[5])
@@ -74,16 +82,39 @@ def parse(html: str) -> Node:
                     up = up.parent
                 if up.tag == "p" or up.tag in SIBLINGS.get(tag, ()):
                     node = up.parent
-            names = _NAMES.findall(m[4]) if m[4] else ()
-            other = tag in OTHER or any(_ASIDE.search(a or b or c) for a, b, c in names) or (
+            names = [a or b or c for a, b, c in _NAMES.findall(m[4])] if m[4] else ()
+            other = tag in OTHER or any(map(_ASIDE.search, names)) or (
                 tag == "header" and not _within(node, ("article", "main")))
             child = Node(tag, node, other)
+            if other:
+                others[id(child)] = any(map(_COMMENTS.search, names))
             node.children.append(child)
             if tag not in VOID and not m[4].endswith("/"):
                 node = child
+    if others:
+        _spare(root, others)
     return root
 
 
+def _spare(root: Node, others: dict[int, bool]) -> None:
+    """Keep parts that hold the article or most of the unlinked text; comments can be longer than an article."""
+    order = [root]
+    for node in order:
+        order += [c for c in node.children if isinstance(c, Node)]
+    plain, holds = dict.fromkeys(map(id, order), 0), set()
+    for n in reversed(order):
+        plain[id(n)] += sum(len(c.strip()) for c in n.children if isinstance(c, str))
+        if n.tag in ("article", "main") and not n.other:
+            holds.add(id(n))
+        if n.parent is not None and n.tag != "a" and not others.get(id(n)):
+            plain[id(n.parent)] += plain[id(n)]
+            if id(n) in holds and n.tag not in ASIDES:  # asides and menus show other articles' openings
+                holds.add(id(n.parent))
+    for n in order:
+        if n.other and not others[id(n)]:
+            n.other = n.tag in ASIDES or not (2 * plain[id(n)] > plain[id(root)] or id(n) in holds)
+
+
 def _within(node: Node | None, tags: tuple[str, ...]) -> bool:
     while node is not None:
         if node.tag in tags:

@@ -210,6 +210,12 @@ def test_main_text_of_articles_in_parts():
                  f"<div><div><section>{p(1)}</section></div><div><section>{p(2, 8)}</section></div></div>",
                  f"<article><ul>{p(1).replace('p>', 'li>')}</ul>{p(2, 8)}</article>"):
         assert main_text.extract(f"<body>{menu}{page}{menu}<div>(c) Site</div></body>").split("\n") == both
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class=has-sidebar>", "</div>"),
+                       ("<div class=widget><main>", "</main></div>"), ("<form id=f>", "</form>"), ("<div class=sidebar>", "</div>")):
+        page = f"{menu}{start}<article class='post category-social'>{p(1)}</article>{end}<div class=site-footer>{p(3, 2)}</div>"
+        assert main_text.extract(page).split("\n") == lines(1)
+    comments = f"<section id=comments><article>{p(4, 30)}</article></section>"
+    assert main_text.extract(f"<article>{p(1)}</article>{comments}").split("\n") == lines(1)
 
 
 def test_licenses(spark):
