@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.llm import (
-    decontaminate, exact_dedup, licenses, main_text, mixing, near_dedup, pseudonyms, token_counts, toxicity,
+    byte_bpe, decontaminate, exact_dedup, hard_negatives, licenses, main_text, mixing, near_dedup, pseudonyms,
+    ranked_search, token_counts, toxicity,
 )
 from linkrec.sources.tables import read_table
 
@@ -75,3 +76,30 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line or whole text of the documents that states a licence."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    found = ranked_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("query", "item_id")
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    One label in seven is moved to the next, as labels are rarely clean: close vectors then differ in label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", label.alias("label"), hard_negatives.whole_numbers("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0, id_column="vec_id")
+
+
+def document_byte_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE tokens and of the text decoded from them, to compare two
+    tokenised copies of a corpus; the file defaults to a 50k vocabulary in ``$TOKENIZER_DIR``."""
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_text("text", path).alias("ids"))
+    return ids.withColumn("decoded", byte_bpe.decode_ids("ids", path)).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
