@@ -91,8 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--min-bytes", type=int, default=50)
     h.add_argument("--minor", action="store_true")
     h.add_argument("--unique", action="store_true")
-    h.add_argument("--max-editions", type=int, default=20)
-    h.add_argument("--max-pages", type=int, default=1000)
+    h.add_argument("--max-editions", "--max-pages", dest="max_pages", type=int, default=1000,
+                   help="distinct pages beyond which an editor is dropped as a likely bot")
+    h.add_argument("--max-repeats", type=int, default=20, help="repeated edits allowed with --unique")
 
     r = sub.add_parser("recommend", help="train ALS on histories and print ranking metrics")
     r.add_argument("--input", required=True)
@@ -136,7 +137,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.job == "edit-histories":
         result = jobs.edit_history_job(read_revisions_tsv(spark, args.revisions), args.output, args.min_date,
                                        args.min_bytes, args.minor, args.max_pages, args.unique,
-                                       args.max_editions, mode)
+                                       args.max_repeats, mode)
     elif args.job == "recommend":
         jobs.recommender_job(spark, args.input, args.dim, args.iter, factors_out=args.factors_out,
                              mode=mode).output.show(truncate=False)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrec.functions.random import uniform
+from linkrec.operators.inner_products import top_inner_products
 from linkrec.operators.skew import frequent_values, split_hot_join
 from linkrec.session import checkpoint_root
 
@@ -76,39 +77,18 @@ def score_interactions(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return scored.select(F.col("user_id").cast("bigint"), F.col("page_id").cast("bigint"), "prediction")
 
 
-def _rec_ids(recs: DataFrame) -> DataFrame:
-    return recs.select(F.col("user_id").cast("bigint").alias("user_id"),
-                       F.transform("recommendations", lambda x: x["page_id"].cast("bigint")).alias("recommended"))
-
-
 def recommend(model: ALSModel, users: DataFrame, k: int = 100, exclude: DataFrame | None = None) -> DataFrame:
     """``user_id, recommended``: the ``k`` best-scored pages per known user, best first.
 
-    With ``exclude`` (``user_id, page_id`` pairs, usually the training rows) those pages are
-    removed. Longer lists are requested for that: users are grouped by the number of their excluded
-    pages, doubling from group to group, so ``k`` remain whenever enough pages exist and a long
-    history lengthens no list but those of its own group.
+    With ``exclude`` (``user_id, page_id`` pairs, usually the training rows) a user's own pages are
+    left out. Most users meet only the pages with the longest factors (:mod:`linkrec.operators.inner_products`).
     """
-    users = users.select("user_id").distinct()
-    if exclude is None:
-        return _rec_ids(model.recommendForUserSubset(users, k))
-    seen = exclude.select("user_id", "page_id").join(users, "user_id", "left_semi")
-    checkpoint_root(users.sparkSession)
-    n_seen = seen.distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    extra = F.pow(2, F.ceil(F.log2(1 + F.coalesce("n", F.lit(0))))) - 1
-    sized = users.join(n_seen, "user_id", "left").select("user_id", extra.cast("int").alias("extra")).checkpoint()
-    groups = sorted(r.extra for r in sized.select("extra").distinct().collect())  # at most 31 sizes
-    wide = _rec_ids(model.recommendForUserSubset(sized.where("false"), k))
-    for n in groups:
-        wide = wide.unionByName(_rec_ids(model.recommendForUserSubset(sized.where(F.col("extra") == n), k + n)))
-    wide = wide.checkpoint()
-    ranked = wide.select("user_id", F.posexplode("recommended").alias("pos", "page_id"))
-    fresh = ranked.join(seen, ["user_id", "page_id"], "left_anti")
-    ordered = F.sort_array(F.collect_list(F.struct("pos", "page_id")))
-    out = fresh.groupBy("user_id").agg(F.slice(ordered["page_id"], 1, k).alias("recommended"))
-    # Users whose every candidate was excluded still get a row.
-    return wide.select("user_id").join(out, "user_id", "left").select(
-        "user_id", F.coalesce("recommended", F.array().cast("array<bigint>")).alias("recommended"))
+    known = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features").join(
+        users.select(F.col("user_id").cast("bigint").alias("id")).distinct(), "id", "left_semi")
+    if exclude is not None:
+        seen = exclude.groupBy(F.col("user_id").cast("bigint").alias("id")).agg(F.collect_set(F.col("page_id").cast("bigint")).alias("exclude"))
+        known = known.join(seen, "id", "left")
+    return top_inner_products(known, model.itemFactors, k).toDF("user_id", "recommended")
 
 
 def ranking_inputs(recs: DataFrame, test: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkrec.operators import recommend
+from linkrec.operators.inner_products import top_inner_products
+from linkrec.plans import jobs
+from linkrec.sinks.text import write_histories
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,7 @@ def test_written_factors_are_the_models(spark, small_tables):
     assert written == held and held
 
 
-def test_long_histories_lengthen_no_other_list(trained, spark):
+def test_exclusions_of_any_length_leave_full_lists(trained, spark):
     _, train, test, model = trained
     users = spark.createDataFrame([(1,), (2,), (4,)], "user_id bigint")
     # Made-up exclusions of very different lengths: none, 3 pages and 50 pages.
@@ -86,6 +90,49 @@ def test_long_histories_lengthen_no_other_list(trained, spark):
     assert got == {u: [p for p in full[u] if (u, p) not in seen][:5] for u in (1, 2, 4)}
 
 
+def test_lists_have_the_scores_of_the_models_own_lists(trained, spark):
+    _, _, test, model = trained
+    users = test.select("user_id").distinct()
+    want = {r.user_id: [x.rating for x in r.recommendations] for r in model.recommendForUserSubset(users, 10).collect()}
+    got = recommend.recommend(model, users, 10)
+    assert "CartesianProduct" not in got._jdf.queryExecution().toString()
+    factors = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    own = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    assert {r.user_id for r in got.collect()} == set(want)
+    for r in got.collect():
+        assert np.allclose([own[r.user_id] @ factors[p] for p in r.recommended], want[r.user_id], atol=1e-5)
+
+
+def test_top_inner_products_equal_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    items = rng.normal(size=(900, 6)) * rng.pareto(1.5, (900, 1))
+    queries = rng.normal(size=(60, 6))
+    queries[7] = 0
+    frame = lambda x: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, features array<float>")
+    excluded = {i: rng.choice(900, 30 * (i % 3)).tolist() for i in range(60)}
+    asked = frame(queries).join(spark.createDataFrame(list(excluded.items()), "id bigint, exclude array<bigint>"), "id")
+    scores = queries.astype(np.float32) @ items.astype(np.float32).T
+    for first_block in (16, 5000):
+        got = {r.id: r["items"] for r in top_inner_products(asked, frame(items), 12, first_block).collect()}
+        assert len(got) == 60
+        for i, found in got.items():
+            allowed = np.delete(scores[i], excluded[i])
+            assert not set(found) & set(excluded[i]) and len(set(found)) == 12
+            assert np.allclose(scores[i][found], np.sort(allowed)[::-1][:12], rtol=1e-4)
+    assert [r["items"] for r in top_inner_products(asked, frame(items[:0]), 5).collect()] == [[]] * 60
+
+
+def test_recommender_job_reports_six_metrics(spark, tmp_out):
+    # Made-up histories of two communities, so that held-out pages can be guessed.
+    rows = [(u, [p for p in range(1, 241) if (p <= 120) == (u <= 30) and (u * p) % 5]) for u in range(1, 61)]
+    write_histories(spark.createDataFrame(rows, "user_id bigint, page_ids array<bigint>"), f"{tmp_out}/histories")
+    out = jobs.recommender_job(spark, f"{tmp_out}/histories", rank=4, max_iter=5, factors_out=f"{tmp_out}/factors").output
+    got = {r.metric: r.value for r in out.collect()}
+    assert len(got) == 6 and all(0 < v <= 1 for v in got.values())
+    assert got["recall"] > 0.6  # a list of 100 random pages of 240 finds 0.42
+    assert spark.read.text(f"{tmp_out}/factors/users").count() == 48  # users whose number is a multiple of 5 have no page
+
+
 def test_linked_pages_are_ranked_by_linking_pages(spark):
     pairs = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "user_id bigint, page_id bigint")
     edges = spark.createDataFrame([(10, 20), (10, 20), (11, 20), (10, 19), (11, 10), (10, 21), (12, 12)], "src bigint, dst bigint")
