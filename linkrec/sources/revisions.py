@@ -1,16 +1,19 @@
 """Readers for page history: MediaWiki history XML and the flat revision TSV.
 
-History XML holds one ``<page>`` element per page with all of its ``<revision>`` children.
-Spark's XML source reads it with a declared schema (no inference pass), so each file is
-parsed by a task of its own: parallelism comes from having many (compressed) files.
+History XML holds one ``<page>`` element per page with all of its ``<revision>`` children. A page may have
+millions of them, so files are not read page by page but revision by revision: a split of a file may start
+anywhere inside a page, whose title and id then come from the splits before. Uncompressed and bzip2
+files are split; each gzip file is read by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrec.session import checkpoint_root
+
 _CONTRIBUTOR = T.StructType([
     T.StructField("username", T.StringType()),
     T.StructField("id", T.LongType()),
@@ -27,17 +30,41 @@ _REVISION = T.StructType([
     T.StructField("text", T.StructType([T.StructField("_bytes", T.LongType())])),
 ])
 
-PAGE_XML_SCHEMA = T.StructType([
+_PAGE = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("ns", T.IntegerType()),
     T.StructField("id", T.LongType()),
     T.StructField("redirect", T.StructType([T.StructField("_title", T.StringType())])),
-    T.StructField("revision", T.ArrayType(_REVISION)),
 ])
 
 TSV_COLUMNS = ["user_id", "user_name", "page_id", "page_title", "minor", "comment", "bytes", "ts"]
 
 
+def _page_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """``page, r``: every revision with the header of its page.
+
+    The text is cut behind each ``</revision>``. A piece that begins a page holds its header, too; the others
+    take the last header before them in their split or, at its start, the last one of the splits before. The
+    parsed pieces are written once to the checkpoint folder.
+    """
+    checkpoint_root(spark)
+    options = {"ignoreSurroundingSpaces": "false"}
+    before = F.substring_index("value", "<revision>", 1)
+    header = F.concat(F.lit("<page>"), F.substring_index(before, "<page>", -1), F.lit("</page>"))
+    revision = F.concat(F.lit("<revision>"), F.substring_index("value", "<revision>", -1), F.lit("</revision>"))
+    parsed = spark.read.option("lineSep", "</revision>").text(path).where(F.contains("value", F.lit("<revision>"))).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.when(F.contains(before, F.lit("<page>")), F.from_xml(header, _PAGE, options)).alias("page"),
+        F.from_xml(revision, _REVISION, options).alias("r")).checkpoint()
+    ends = parsed.groupBy("file", "split").agg(F.max(F.when(F.col("page").isNotNull(), F.struct("at", "page")))["page"].alias("page"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("file", "split", F.last("page", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("file", "split").orderBy("at")
+    return parsed.withColumn("page", F.last("page", ignorenulls=True).over(so_far)).join(carried, ["file", "split"]).select(
+        F.coalesce("page", "carried").alias("page"), "r")
+
+
 def read_revision_xml(spark: SparkSession, path: str) -> DataFrame:
     """One row per revision of an article (namespace 0) that has a visible contributor.
 
@@ -46,18 +73,8 @@ def read_revision_xml(spark: SparkSession, path: str) -> DataFrame:
     ``page_title`` is the redirect target when the page is a redirect, ``minor`` is true
     when a ``<minor/>`` element is present, and ``ts`` is a timestamp.
     """
-    pages = (
-        spark.read.format("xml")
-        .option("rowTag", "page")
-        .option("ignoreSurroundingSpaces", "false")
-        .schema(PAGE_XML_SCHEMA)
-        .load(path)
-    )
-    revs = pages.where(F.col("ns") == 0).select(
-        F.col("id").alias("page_id"),
-        F.coalesce(F.col("redirect._title"), F.col("title")).alias("page_title"),
-        F.explode("revision").alias("r"),
-    )
+    revs = _page_revisions(spark, path).where(F.col("page.ns") == 0).select(
+        F.col("page.id").alias("page_id"), F.coalesce("page.redirect._title", "page.title").alias("page_title"), "r")
     c = F.col("r.contributor")
     return revs.where(c.isNotNull() & c["_deleted"].isNull()).select(
         F.col("r.id").alias("rev_id"),

@@ -2,6 +2,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -100,6 +101,27 @@ def test_history_xml_to_tsv_and_back(spark, tmp_out):
         jobs.revision_xml_to_tsv_job(spark, os.path.dirname(xml), f"{tmp_out}/tsv")
 
 
+def test_one_page_history_is_read_by_several_tasks(spark, tmp_out):
+    # A made-up page of 3,000 revisions between two small ones.
+    revision = ("<revision><id>{0}</id><timestamp>2016-01-01T00:00:00Z</timestamp><contributor><username>Ann</username>"
+                "<id>7</id></contributor><comment>&lt;page&gt; {0} </comment><text bytes=\"99\" /></revision>\n")
+    page = lambda i, ids: f"<page>\n<title>P{i}</title><ns>0</ns><id>{i}</id>\n{''.join(map(revision.format, ids))}</page>\n"
+    text = "<mediawiki>\n" + page(1, [1]) + page(2, range(2, 3002)) + "<page><title>None</title><ns>0</ns><id>9</id></page>" \
+        + page(3, [3002, 3003]) + "</mediawiki>\n"
+    path = _write(f"{tmp_out}/long.xml", text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        pieces = spark.read.option("lineSep", "</revision>").text(path).select(F.spark_partition_id().alias("task"))
+        assert pieces.distinct().count() > 5
+        rows = revisions.read_revision_xml(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.rev_id, r.page_id, r.page_title) for r in rows) == [
+        (i, 1 if i == 1 else 2 if i < 3002 else 3, "P1" if i == 1 else "P2" if i < 3002 else "P3") for i in range(1, 3004)]
+    assert {r.comment for r in rows} == {f"<page> {i} " for i in range(1, 3004)}
+
+
 def test_tsv_quotes_do_not_swallow_fields(spark, tmp_out):
     path = _write(f"{tmp_out}/r.tsv", '5\tEd\t3\tGamma\tFalse\t"open quote\t90\t1451606400\nNone\tx\t3\tG\tTrue\tNone\tNone\t1\n')
     rows = revisions.read_revisions_tsv(spark, path).orderBy("page_title").collect()
