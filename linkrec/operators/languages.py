@@ -21,6 +21,7 @@ from linkrec.functions.titles import (
     stripped_title,
 )
 from linkrec.operators.links import non_redirect_articles
+from linkrec.operators.similar_sets import character_runs, similar_sets
 
 
 def check_site(site: str) -> str:
@@ -110,3 +111,23 @@ def unmatched_titles(pairs: DataFrame, right_pages: DataFrame, fraction: float |
     if fraction is not None:
         out = out.where(uniform(seed, F.col("entity_id")) < fraction)
     return out
+
+
+def similar_articles(items: DataFrame, pages: DataFrame, site: str, percent: int = 60) -> DataFrame:
+    """``entity_id, title, page_id, similarity``: likely articles for entity titles that no article carries.
+
+    Titles are compared in stripped form by their runs of three characters: similarity is the share of runs that
+    both have among those that either has, and all pairs of at least ``percent`` / 100 are returned. Titles that
+    differ in nothing but apostrophes, parentheses, commas and backslashes have similarity 1.
+    """
+    articles = non_redirect_articles(pages)
+    title = clean_title(sitelink_title(items, check_site(site)))
+    named = items.select("entity_id", title.alias("title")).where("title <> ''").distinct()
+    unmatched = named.join(articles.select("title"), "title", "left_anti")
+    form = lambda c: F.coalesce(stripped_title(c), F.lit(""))
+    # Each stripped form is compared once, however many entities or articles share it.
+    wanted, known = unmatched.withColumn("id", form("title")), articles.select("page_id", form("title").alias("id"))
+    sets = [df.select("id").distinct().withColumn("members", character_runs("id")) for df in (wanted, known)]
+    found = similar_sets(*sets, percent)
+    return found.join(wanted.withColumnRenamed("id", "left_id"), "left_id").join(
+        known.withColumnRenamed("id", "right_id"), "right_id").select("entity_id", "title", "page_id", "similarity").distinct()

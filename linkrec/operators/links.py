@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkrec.functions.titles import check_mode, stripped_title, title_key
 from linkrec.operators.skew import DEFAULT_SUPPORT, frequent_values, split_hot_join
+from linkrec.session import checkpoint_root
 
 ARTICLE_NS = 0
 TALK_NS = 1
@@ -70,6 +71,41 @@ def resolve_redirects(redirects: DataFrame, pages: DataFrame, title_mode: str =
     return reds.join(targets, "key").select("page_id", "target_id")
 
 
+def final_targets(redirects: DataFrame, pages: DataFrame) -> DataFrame:
+    """``page_id, outcome, final_id, hops``: where the chain of every redirect article ends.
+
+    ``outcome`` is ``article`` if the chain reaches an article that is no redirect, then ``final_id`` names it and
+    ``hops`` counts the redirects on the way; ``broken`` if a redirect on the way leads to no page; and ``loop``
+    if the chain never ends. If several pages carry a title, the smallest id counts.
+
+    Every redirect first points at its direct target. In each round it takes over where its target points,
+    so the part of a chain that is covered doubles: a chain of a million redirects takes twenty rounds.
+    When a round settles no redirect, the rest run in loops.
+    """
+    checkpoint_root(pages.sparkSession)
+    articles = select_pages(pages, ARTICLE_NS)
+    sources = articles.where("is_redirect").select("page_id").distinct()
+    targets = articles.groupBy("title").agg(F.min(F.struct("page_id", "is_redirect")).alias("t"))
+    direct = redirects.where(F.col("ns") == ARTICLE_NS).join(targets, "title").groupBy("page_id").agg(F.min("t").alias("t"))
+    done = F.when(F.col("t").isNull(), "broken").when(~F.col("t.is_redirect"), "article")
+    chains = sources.join(direct, "page_id", "left").select(
+        "page_id", done.alias("outcome"), F.col("t.page_id").alias("to"), F.lit(1).cast("bigint").alias("hops")).checkpoint()
+    settled, waiting = chains.where("outcome IS NOT NULL"), chains.where("outcome IS NULL")
+    n_waiting = waiting.count()
+    while n_waiting:
+        ahead = chains.select(F.col("page_id").alias("to"), F.struct("outcome", "to", "hops").alias("next"))
+        moved = waiting.select("page_id", "to", "hops").join(ahead, "to").select(
+            "page_id", "next.outcome", F.col("next.to").alias("to"), (F.col("hops") + F.col("next.hops")).alias("hops"))
+        chains = settled.unionByName(moved).checkpoint()
+        settled, waiting = chains.where("outcome IS NOT NULL"), chains.where("outcome IS NULL")
+        before, n_waiting = n_waiting, waiting.count()
+        if n_waiting == before:
+            break
+    reached = F.col("outcome") == "article"
+    return chains.select("page_id", F.coalesce("outcome", F.lit("loop")).alias("outcome"),
+                         F.when(reached, F.col("to")).alias("final_id"), F.when(reached, F.col("hops")).alias("hops"))
+
+
 def title_index(pages: DataFrame, redirects: DataFrame, title_mode: str = "exact") -> DataFrame:
     """``title, page_id``: the article id each title a link may name leads to.
 

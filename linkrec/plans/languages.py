@@ -148,3 +148,24 @@ def missing_translations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles of the main wiki that the second wiki lacks, with the number of articles linking to each."""
     return languages.missing_translations(pages_table(spark, tables_dir), article_edges(spark, tables_dir),
                                           _items(spark, tables_dir))
+
+
+TITLE_REPAIR_JOB_SQL = """
+WITH a AS (SELECT page_id, title FROM fr_page WHERE ns = 0 AND is_redirect = 0),
+u AS (SELECT DISTINCT entity_id, replace(sitelinks['frwiki'].title, ' ', '_') AS title FROM fr_item
+      WHERE sitelinks['frwiki'].title <> ''),
+w AS (SELECT * FROM u ANTI JOIN a USING (title)),
+f AS (SELECT title, translate(title, '\\''(),', '') AS t FROM (SELECT title FROM a UNION SELECT title FROM w)),
+g AS (SELECT title, list_distinct(list_transform(range(1, greatest(length(t) - 2, 1) + 1), lambda i: t[i:i + 2])) AS g
+      FROM f WHERE t <> ''),
+p AS (SELECT entity_id, w.title, page_id, x.g AS x, y.g AS y, len(list_intersect(x.g, y.g)) AS n
+      FROM w JOIN g x ON x.title = w.title JOIN (a JOIN g y ON y.title = a.title) ON true)
+SELECT entity_id, title, page_id, n / (len(x) + len(y) - n) AS similarity FROM p
+WHERE 10 * n >= 6 * (len(x) + len(y) - n)
+"""
+
+
+def title_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely articles of the third wiki for entity titles that none of its articles carries."""
+    return languages.similar_articles(wikidata_table(spark, tables_dir, "fr_item"),
+                                      pages_table(spark, tables_dir, "fr_page"), "frwiki")

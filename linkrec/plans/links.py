@@ -282,3 +282,26 @@ def labelled_article_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of every article by the links that lead to it, to find central ones."""
     return graph.link_importance(_materialized_edges(spark, tables_dir))
+
+
+REDIRECT_FINAL_TARGETS_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT page_id FROM fr_page WHERE ns = 0 AND is_redirect > 0),
+t AS (SELECT title, min(page_id) AS page_id, arg_min(is_redirect, page_id) AS is_redirect FROM fr_page WHERE ns = 0 GROUP BY title),
+hop AS (SELECT r.page_id, min(t.page_id) AS target, arg_min(t.is_redirect, t.page_id) > 0 AS onward
+        FROM fr_redirect r JOIN t USING (title) WHERE r.ns = 0 GROUP BY r.page_id),
+walk AS (
+  SELECT s.page_id, h.target, h.onward, 1 AS hops FROM s LEFT JOIN hop h USING (page_id)
+  UNION ALL
+  SELECT w.page_id, h.target, h.onward, w.hops + 1 FROM walk w LEFT JOIN hop h ON h.page_id = w.target
+  WHERE w.onward AND w.hops <= (SELECT count(*) FROM s)
+),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY hops DESC) = 1)
+SELECT page_id, CASE WHEN target IS NULL THEN 'broken' WHEN onward THEN 'loop' ELSE 'article' END AS outcome,
+       CASE WHEN NOT onward THEN target END AS final_id, CASE WHEN NOT onward THEN CAST(hops AS BIGINT) END AS hops
+FROM last
+"""
+
+
+def redirect_final_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article where every redirect's chain ends, with loops and dead ends, for repair."""
+    return links.final_targets(redirects_table(spark, tables_dir, "fr_redirect"), pages_table(spark, tables_dir, "fr_page"))

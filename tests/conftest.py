@@ -6,7 +6,7 @@ import pytest
 from linkrec.session import local_session
 
 TABLES = ["en_page", "en_redirect", "en_pagelink", "en_categorylink", "uk_page", "wikidata_item", "revision",
-          "fr_revision", "link_edge"]
+          "fr_revision", "fr_page", "fr_redirect", "fr_pagelink", "fr_item", "link_edge"]
 
 
 @pytest.fixture(scope="session")
