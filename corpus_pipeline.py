@@ -11,28 +11,36 @@ from pyspark.sql import functions as F
 
 from linkrec.llm import decontaminate, exact_dedup, mixing, near_dedup, toxicity
 from linkrec.llm.queries import toxicity_model
+from linkrec.llm.rows import unused
 from linkrec.session import scratch_path
 from linkrec.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that a classifier trained on ``labels`` does not reject; empty and null texts stay."""
     return toxicity.drop_toxic(docs, toxicity_model(spark, docs, tables_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each text; rows that repeat both id and text count as one."""
     return exact_dedup.drop_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates; texts without words stay."""
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that do not repeat passages of ``benchmark``; all if that is empty."""
     return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mixing.mix_sources(docs.withColumn("n_bytes", F.octet_length("text").cast("bigint")))
+    """All documents with their training order; a null source is one of its own."""
+    size = unused(docs, "n_bytes")
+    sized = docs.withColumn(size, F.octet_length("text").cast("bigint"))
+    return mixing.mix_sources(sized, size_column=size).drop(size)
 
 
 STAGES = [

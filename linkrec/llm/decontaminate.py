@@ -6,9 +6,9 @@ words. Equal windows have equal fingerprints, so a join on fingerprints meets ev
 span of at least ``WINDOW`` words. Each match is then extended to its whole window and compared
 word by word, and overlapping windows add up to the full shared span.
 
-Documents are read once. A bit table of fixed size, built from the fingerprints of the items,
-goes to the tasks, so that only windows which may match leave the scan; however many items
-there are, the table keeps its size and the join decides. The item windows are broadcast when
+Documents are read once. A bit table built from the fingerprints of the items goes to the tasks, so that only
+windows which may match leave the scan. It has 64 bits for every item window, within fixed limits, and
+the join decides. The item windows are broadcast when
 their measured size is within ``BROADCAST_BYTES`` and joined through a shuffle otherwise.
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z in lower
@@ -30,7 +30,8 @@ from linkrec.session import checkpoint_root
 
 WINDOW = 13
 GRAM = 8
-TABLE_BITS = 1 << 22
+#: The bit table's size; a task needs one byte for each bit.
+LEAST_BITS, MOST_BITS = 1 << 22, 1 << 27
 BROADCAST_BYTES = 32 << 20
 #: A document is contaminated when one word in so many is part of a shared span.
 CONTAMINATED_SHARE = 20
@@ -91,10 +92,11 @@ def shared_spans(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     checkpoint_root(items.sparkSession)
     windows = item_windows(items, item_column, item_text, window, gram).checkpoint()
     size_of = F.sum(F.octet_length("span") + 16 * F.size("items") + 64)
-    known = windows.agg(F.collect_set("size"), size_of).first()
+    known = windows.agg(F.collect_set("size"), size_of, F.count(F.lit(1))).first()
+    n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << (64 * known[2]).bit_length()))
     sizes = sorted(known[0])
-    slots = windows.select(F.pmod("fingerprint", F.lit(TABLE_BITS)).cast("int").alias("slot")).distinct()
-    table = np.zeros(TABLE_BITS, bool)
+    slots = windows.select(F.pmod("fingerprint", F.lit(n_bits)).cast("int").alias("slot")).distinct()
+    table = np.zeros(n_bits, bool)
     table[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
@@ -107,7 +109,7 @@ def shared_spans(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
                 found = []
                 for size in sizes:
                     at, prints = fingerprints(words, size, gram)
-                    may = table[(prints.view(np.int64) % TABLE_BITS)]
+                    may = table[(prints.view(np.int64) % n_bits)]
                     found += [(k, size, p) for k, p in zip(at[may].tolist(), prints[may].view(np.int64).tolist())]
                 found.sort()
                 owner = np.searchsorted(words.first, [k for k, _, _ in found], side="right") - 1

@@ -6,7 +6,8 @@ or most of the page's text. Every other node gets a density: characters per tag,
 links. The node whose children's densities sum highest holds the article or a part of it. The lowest
 density on the path from the body to that node is the threshold: the text begins at the highest node of
 the path that has other children which reach it. Children that stay below and consist mostly of links are
-dropped; outside the article, so is everything else below but headings.
+dropped; outside the article, so is everything else below but headings. An ``article`` or, where the path has
+none, a ``main`` element is kept whole, lists of links included.
 
 Character references are decoded, white space within a block becomes one space, and blocks are
 joined by line ends. Unclosed and misplaced tags are tolerated. A page without text, an empty
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)([^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar[a-z]*|footer[a-z]*"
          r"|comments?|disqus|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related"
@@ -51,17 +53,30 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "linked", "tags", "links", "other")
+    __slots__ = ("tag", "parent", "children", "chars", "linked", "tags", "links", "other", "block", "inner")
 
     def __init__(self, tag: str, parent: Node | None, other: bool = False) -> None:
         self.tag, self.parent, self.other = tag, parent, other
+        self.block: Node = self if parent is None or tag in BLOCKS else parent.block  # the nearest block, itself included
+        self.inner: bool = tag in ("article", "main") or parent is not None and parent.inner
         self.children: list[Node | str] = []
         self.chars = self.linked = self.tags = self.links = 0
 
 
 def parse(html: str) -> Node:
+    """The page as a tree, in time proportional to its length however its tags are nested."""
     root = node = Node("body", None)
     others: dict[int, bool] = {}  # parts to leave out, and whether they are comments
+    n_open: Counter[str] = Counter()
+
+    def close(last: Node) -> Node:
+        """The node that is open once ``last`` and all within it are closed."""
+        up = node
+        while up is not last.parent:
+            n_open[up.tag] -= 1
+            up = up.parent
+        return up
+
     for m in _TOKEN.finditer(html):
         if m[5]:
             node.children.append(m[5])
@@ -70,27 +85,23 @@ def parse(html: str) -> Node:
             if tag in ("html", "body"):
                 continue
             if m[2]:
-                up = node
-                while up is not root and up.tag != tag:
-                    up = up.parent
-                if up is not root:
-                    node = up.parent
+                if n_open[tag]:
+                    up = node
+                    while up.tag != tag:
+                        up = up.parent
+                    node = close(up)
                 continue
-            if tag in BLOCKS:
-                up = node
-                while up is not root and up.tag not in BLOCKS:
-                    up = up.parent
-                if up.tag == "p" or up.tag in SIBLINGS.get(tag, ()):
-                    node = up.parent
+            if tag in BLOCKS and (node.block.tag == "p" or node.block.tag in SIBLINGS.get(tag, ())):
+                node = close(node.block)
             names = [a or b or c for a, b, c in _NAMES.findall(m[4])] if m[4] else ()
-            other = tag in OTHER or any(map(_ASIDE.search, names)) or (
-                tag == "header" and not _within(node, ("article", "main")))
+            other = tag in OTHER or any(map(_ASIDE.search, names)) or tag == "header" and not node.inner
             child = Node(tag, node, other)
             if other:
                 others[id(child)] = any(map(_COMMENTS.search, names))
             node.children.append(child)
             if tag not in VOID and not m[4].endswith("/"):
                 node = child
+                n_open[tag] += 1
     if others:
         _spare(root, others)
     return root
@@ -115,14 +126,6 @@ def _spare(root: Node, others: dict[int, bool]) -> None:
             n.other = n.tag in ASIDES or not (2 * plain[id(n)] > plain[id(root)] or id(n) in holds)
 
 
-def _within(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
-
-
 def _walk(root: Node) -> list[Node]:
     """All nodes that are not left out, parents first."""
     order = [root]
@@ -192,18 +195,24 @@ def extract(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(density[id(n)] for n in path)
+    whole = [i for tag in ("main", "article") for i, n in enumerate(path) if n.tag == tag]
+    if not whole and not sums[id(best)]:  # nothing but links: the first article or main element, if there is one
+        path = next(([n] for tag in ("article", "main") for n in order if n.tag == tag), path)
+        whole = [0] if path[0].inner else []
     dense = lambda n: isinstance(n, Node) and density.get(id(n), 0.0) >= max(threshold, 1e-9)
-    top = 0
+    top = kept = whole[-1] if whole else -1  # an article counts before a main element around it
+    top = max(top, 0)
     for i, n in enumerate(path[1:], 1):
         if any(dense(c) and c.tag in BLOCKS and c is not path[i - 1] for c in n.children):
-            top = i
+            top = max(top, i)
     dropped = set()
-    for i, n in enumerate(path[:top + 1]):
-        inside = i == 0 or _within(n, ("article", "main"))
+    for i, n in enumerate(path[kept + 1:top + 1], kept + 1):
+        inside = i == 0 or n.inner
         parts = [n] if i == 0 else [n, *(c for c in n.children if dense(c) and c is not path[i - 1])]
         for part in parts:
             loose = inside or part is not n
-            dropped |= {id(c) for c in part.children if isinstance(c, Node) and density.get(id(c), 0.0) < threshold
+            dropped |= {id(c) for c in part.children if isinstance(c, Node) and (i == 0 or c is not path[i - 1])
+                        and density.get(id(c), 0.0) < threshold
                         and (2 * c.linked > c.chars or not loose and c.tag not in HEADINGS)}
     return "\n".join(_blocks(path[top], dropped))
 

@@ -1,86 +1,61 @@
 """Mix sources to target weights in a training order, by Pfair scheduling.
 
-Each source is cut into blocks of ``block_bytes`` in a fixed pseudo-random order. A source of
-weight ``w`` gets one slot in every window of its blocks: block ``k`` is released at slot
-``floor(k / w)`` and due by slot ``ceil((k + 1) / w)``. Taking the earliest deadline first among
-released blocks keeps each source less than one block away from its share at every moment.
+Each source is cut into blocks of equal size in a fixed pseudo-random order. With a target weight ``w``, block
+``k`` is released at slot ``floor(k / w)`` and due by slot ``ceil((k + 1) / w)``. Taking the earliest deadline first
+among released blocks keeps every source less than one block away from its target share at every moment.
 
-Weights are rounded to multiples of 1 / ``PERIOD``, so the schedule repeats after ``PERIOD`` slots:
-only one period is computed, and every block finds its slot by arithmetic. Every document is
-used once. When a source runs out, a new phase begins in which the others go on at their
-relative weights; ``phase`` 0 is the part that has the full mixture.
+The driver deals the slots, so their number is bounded: a block has ``BLOCK_BYTES`` bytes, or more where the corpus
+would need over ``MOST_SLOTS`` slots. The slots of each source's blocks go to all tasks, and every document finds
+its own by its place in its source. Every document is used once. When a source runs out, a new phase begins in
+which the others go on at their relative weights; ``phase`` 0 is the part that has the full mixture.
 
 A null source is a source of its own and a null text has no bytes. Sources without a weight
-are an error, as is a weight that is not positive. Rows that repeat an id stay separate rows.
+are an error, as are a weight that is not positive and more sources than ``MOST_SLOTS``. Rows that repeat an id stay
+separate rows. Columns named ``phase``, ``slot`` or ``place`` are replaced by those of the result.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrec.llm.rows import unused
 
-PERIOD = 1000
+MOST_SLOTS = 1 << 20
 BLOCK_BYTES = 1 << 16
 #: Rows that one task orders at a time, on average.
 ROWS_PER_PART = 20_000
 
 
-def period_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots per period of each source: proportional to the weights, at least one each."""
-    if not weights or min(weights.values()) <= 0 or len(weights) > period:
-        raise ValueError("weights must be positive, for one source at least and at most one source a slot")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule(shares: Mapping[str, int]) -> list[str]:
-    """The source of every slot of one period: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), s, 0) for s, n in shares.items()]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots = []
-    for t in range(period):
-        while waiting and waiting[0][0] <= t:
-            _, due, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, s, k))
-        _, s, k = heapq.heappop(ready)
-        slots.append(s)
-        if k + 1 < shares[s]:
-            n = shares[s]
-            heapq.heappush(waiting, ((k + 1) * period // n, -(-(k + 2) * period // n), s, k + 1))
-    return slots
-
-
-def phases(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows ``source, phase, from_block, to_block, first_slot, per_period, slots``; ``slots`` holds the
-    source's places in one period of that phase."""
-    done = dict.fromkeys(blocks, 0)
-    start, rows, phase = 0, [], 0
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        shares = period_shares({s: weights[s] for s in left}, period)
-        places: dict[str, list[int]] = {s: [] for s in left}
-        for t, s in enumerate(schedule(shares)):
-            places[s].append(t)
-        last = lambda s: (left[s] - 1) // shares[s] * period + places[s][(left[s] - 1) % shares[s]]
-        end = min(last(s) for s in left) + 1
-        for s in left:
-            used = end // period * shares[s] + sum(p < end % period for p in places[s])
-            rows.append((s, phase, done[s], done[s] + used, start, shares[s], places[s]))
-            done[s] += used
-        start, phase = start + end, phase + 1
-    return rows
+def deal_slots(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, list[tuple[int, int]]]:
+    """``(phase, slot)`` of each source's blocks in turn: the earliest deadline first among released blocks."""
+    if not all(weights[s] > 0 for s in blocks):
+        raise ValueError("weights must be positive")
+    dealt: dict[str, list[tuple[int, int]]] = {s: [] for s in blocks}
+    start = phase = 0
+    while left := {s: n - len(dealt[s]) for s, n in blocks.items() if n > len(dealt[s])}:
+        scale = 2**60 / sum(weights[s] for s in left)
+        parts = {s: max(1, int(weights[s] * scale)) for s in left}  # whole numbers, so no slot is lost to rounding
+        whole = sum(parts.values())
+        waiting = [(0, -(-whole // n), s, 0) for s, n in parts.items()]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, str, int]] = []
+        t = 0
+        while True:
+            while waiting and waiting[0][0] <= t:
+                _, due, s, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (due, s, k))
+            _, s, k = heapq.heappop(ready)
+            dealt[s].append((phase, start + t))
+            t += 1
+            if k + 1 == left[s]:
+                break
+            heapq.heappush(waiting, ((k + 1) * whole // parts[s], -(-(k + 2) * whole // parts[s]), s, k + 1))
+        start, phase = start + t, phase + 1
+    return dealt
 
 
 def tempered_weights(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, float]:
@@ -95,8 +70,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
 
     ``weights`` default to ``tempered_weights`` of the sources' bytes. Weights name a null source "".
     """
-    names = {n: unused(docs, n) for n in ("src", "order", "part", "before", "in_part", "block")}
-    src, order, part, before, in_part, block = names.values()
+    names = {n: unused(docs, n) for n in ("src", "order", "part", "before", "in_part", "block", "slots")}
+    src, order, part, before, in_part, block, slots = names.values()
     rows = docs.withColumns({src: F.coalesce(F.col(source_column).cast("string"), F.lit("")),
                              order: F.xxhash64(F.col(id_column).cast("string"))})
     size = F.coalesce(F.col(size_column), F.lit(0)).cast("bigint")
@@ -110,28 +85,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     weights = tempered_weights(sizes) if weights is None else weights
     if missing := sorted(set(sizes) - set(weights)):
         raise ValueError(f"no target weight for sources {missing[:5]}")
-    plan = phases({s: n // block_bytes + 1 for s, n in sizes.items()}, weights)
+    if len(sizes) > MOST_SLOTS:
+        raise ValueError(f"{len(sizes)} sources are more than the {MOST_SLOTS} slots")
+    # One block of each source may be cut short, so sources count, too.
+    block_bytes = max(block_bytes, -(-sum(sizes.values()) // max(1, MOST_SLOTS - len(sizes))))
+    plan = deal_slots({s: n // block_bytes + 1 for s, n in sizes.items()}, weights)
     table = docs.sparkSession.createDataFrame(
-        plan, f"`{src}` string, phase int, from_block bigint, to_block bigint, first_slot bigint, "
-              "per_period int, slots array<int>")
+        list(plan.items()), f"`{src}` string, `{slots}` array<struct<phase:int,slot:bigint>>")
     within = Window.partitionBy(src, part).orderBy(order, F.col(id_column), size)
     placed = rows.join(offsets, [src, part]).withColumn(
         block, F.floor((F.col(before) + F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0)) - size)
                        / block_bytes))
-    step = F.col(block) - F.col("p.from_block")
-    slot = F.col("p.first_slot") + F.floor(step / F.col("p.per_period")) * PERIOD + F.element_at(
-        "p.slots", (step % F.col("p.per_period") + 1).cast("int"))
-    p = F.broadcast(table.select(F.col(src).alias("_mix_src"), F.struct(*table.columns[1:]).alias("p")))
-    met = placed.join(p, (F.col(src) == F.col("_mix_src")) & (F.col(block) >= F.col("p.from_block"))
-                      & (F.col(block) < F.col("p.to_block")))
-    kept = [docs[c] for c in docs.columns if c not in ("phase", "slot", "place")]
-    return met.select(*kept, F.col("p.phase").alias("phase"), slot.alias("slot"), F.col(order).alias("place"))
-
-
-def share_error(shares: Mapping[str, int]) -> Fraction:
-    """The largest distance, in blocks, between a source's slots so far and its exact share."""
-    period, seen, worst = sum(shares.values()), dict.fromkeys(shares, 0), Fraction(0)
-    for t, s in enumerate(schedule(shares), 1):
-        seen[s] += 1
-        worst = max(worst, *(abs(seen[x] - Fraction(t * n, period)) for x, n in shares.items()))
-    return worst
+    met = placed.join(F.broadcast(table), src).withColumn(slots, F.element_at(slots, (F.col(block) + 1).cast("int")))
+    kept = [c for c in docs.columns if c.lower() not in ("phase", "slot", "place")]
+    return met.select(*(F.col(f"`{c}`") for c in kept), F.col(slots)["phase"].alias("phase"), F.col(slots)["slot"].alias("slot"),
+                      F.col(order).alias("place"))

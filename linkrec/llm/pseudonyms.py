@@ -43,7 +43,7 @@ _SHAPES = re.compile(
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?!\w)))"
     r"|(?<=\+)(?P<intl>1 ?\(\d{3}\) ?\d{3}-\d{4}(?!\w))", re.A)
 _DIGIT = re.compile(r"[0-9]")
-_MAIL = re.compile(r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
+_MAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 
 
 def permute(value: int, size: int, key: bytes, format_name: str, back: bool = False) -> int:
@@ -259,6 +259,9 @@ def pseudonymise(text: str | Column, key: str, back: bool = False) -> Column:
 
 
 def pseudonymised_documents(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with pseudonyms in the text and their number in ``replaced``."""
+    """``docs`` with pseudonyms in the text and their number in ``replaced``, in place of any such column.
+
+    A null text stays null. Rows that repeat an id or a text are treated alike, each on its own.
+    """
     done = docs.withColumn(text_column, pseudonymise(text_column, key))
     return done.withColumn("replaced", F.col(text_column)["replaced"]).withColumn(text_column, F.col(text_column)["text"])

@@ -3,14 +3,15 @@
 import random
 import re
 import textwrap
+import time
 from collections import defaultdict
 from datetime import date
-from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkrec.llm import (
     decontaminate, exact_dedup, licenses, main_text, mixing, near_dedup, pseudonyms, revisits, token_counts, toxicity,
 )
@@ -129,22 +130,35 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(docs, labels.limit(0)).stems == ()
 
 
-def test_schedule_stays_within_one_block():
-    for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 0.2}, {str(i): i + 1 for i in range(20)}):
-        assert mixing.share_error(mixing.period_shares(weights)) < Fraction(1)
+def test_shares_stay_within_one_block_of_the_target_weights():
+    many = {str(i): 1 + i % 7 for i in range(1500)}
+    cases = [({"a": 1}, 50), ({"a": 5, "b": 3, "c": 0.2}, 3000), ({"a": 9.5} | {str(i): 1 for i in range(19)}, 120_000), (many, 20_000)]
+    for weights, n_slots in cases:
+        total = sum(weights.values())
+        blocks = {s: int(n_slots * w / total) + 1 for s, w in weights.items()}
+        dealt = mixing.deal_slots(blocks, weights)
+        assert sorted(t for places in dealt.values() for _, t in places) == list(range(sum(blocks.values())))
+        for s, places in dealt.items():
+            share = weights[s] / total
+            slots = [t for phase, t in places if phase == 0]
+            # Before and after each of its slots, where the distance from the share is largest.
+            assert all(abs(k - t * share) < 1 + 1e-6 and abs(k + 1 - (t + 1) * share) < 1 + 1e-6 for k, t in enumerate(slots))
 
 
 def test_mixture_keeps_every_row(spark):
     rows = [(i, "abc"[min(i % 4, 2)] if i % 50 else None, i % 97 * 10) for i in range(2000)] + [(None, "a", None), (1, "b", 10)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, n_bytes long").withColumn("slot", F.lit("old"))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n_bytes long").withColumns(
+        {c: F.lit("old") for c in ("slot", "p", "_mix_src", "_slots")})
     got = mixing.mix_sources(docs, {"a": 1, "b": 2, "c": 1, "": 1}, block_bytes=1000).toPandas()
     assert len(got) == len(rows)
     assert (got.groupby("slot")["source"].nunique(dropna=False) == 1).all()
     first = got[got.phase == 0]
     b = first[first.source == "b"]["n_bytes"].sum() / first["n_bytes"].sum()
     assert abs(b - 0.4) * first["n_bytes"].sum() < 3000
+    assert set(got.columns) == {*docs.columns, "phase", "slot", "place"} and (got["p"] == "old").all()
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"a": 1})
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
 def test_pseudonyms_keep_formats_and_can_be_reversed(spark):
@@ -178,6 +192,17 @@ def test_pseudonyms_leave_no_number_in_clear():
     assert hide(counts)[1] <= 2
 
 
+def test_long_texts_take_time_in_proportion():
+    """The texts are made up."""
+    started = time.perf_counter()
+    run = "x" * 1_000_000
+    new, n = pseudonyms.replacer(b"k" * 16)(f"{run} ann@mail.example.com {run}")
+    assert n == 1 and new.startswith(run)
+    for page in ("<div>" * 100_000 + "</p>" * 100_000, "<b>" * 50_000 + "<p>x" * 50_000, "<a" * 100_000):
+        main_text.extract(page)
+    assert time.perf_counter() - started < 20
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_parts_have_as_many_tokens_as_the_whole(name):
     from pathlib import Path
@@ -218,6 +243,57 @@ def test_main_text_of_articles_in_parts():
     assert main_text.extract(f"<article>{p(1)}</article>{comments}").split("\n") == lines(1)
 
 
+def test_articles_keep_their_links():
+    """The pages are made up."""
+    menu = "<nav><a href=/>Home</a></nav><div class=menu><a href=/x>More pages</a></div>"
+    links = "".join(f"<li><a href=/{i}>Linked words {i}</a></li>" for i in range(9))
+    text = "".join(f"<p>Paragraph {i} goes on with quite a few more plain words.</p>" for i in range(9))
+    assert main_text.extract(f"{menu}<div><article><p><a href=/q>One linked paragraph</a></p></article></div>") == "One linked paragraph"
+    page = f"{menu}<main><article>{menu}<section>{text}</section><ul>{links}</ul></article><div><a href=/1>Read next</a></div></main>{menu}"
+    assert main_text.extract(page).split("\n") == [
+        *(f"Paragraph {i} goes on with quite a few more plain words." for i in range(9)), *(f"Linked words {i}" for i in range(9))]
+
+
+def test_revisits_equal_an_as_of_search(spark):
+    draw = random.Random(8)
+    urls = ["http://a.example/x?b=2&a=1", "https://www.a.example/x/?a=1&b=2#top", "https://a.example/y", "https://b.example"]
+    page = lambda u: urls[0] if u == urls[1] else u
+    rows = [(i, draw.choice(urls), draw.randrange(40) * 300, draw.choice(["response", "revisit"]), draw.choice(['"1"', 'W/"1"', '"2"']))
+            for i in range(400)]
+    want = {}
+    for i, u, t, kind, tag in rows:
+        if kind == "revisit":
+            past = max(((x[2], x[0], x[4]) for x in rows if x[3] == "response" and page(x[1]) == page(u) and x[2] < t), default=None)
+            same = past and past[2].removeprefix("W/") == tag.removeprefix("W/")
+            want[i] = (past[1], "resolved") if same else (None, "changed" if past else "no response")
+    frame = spark.createDataFrame([(i, u, t, k, {"etag": e}, None) for i, u, t, k, e in rows],
+                                  "record_id long, url string, t long, kind string, headers map<string,string>, payload_digest string")
+    records = frame.withColumn("captured_at", F.timestamp_seconds("t"))
+    assert {r.record_id: (r.response_id, r.outcome) for r in revisits.resolve_revisits(records).collect()} == want
+    assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
+    """All texts are made up; "zorglo" stands for an insult."""
+    rng = random.Random(12)
+    clean = {i: " ".join(prose(rng, 60)) for i in range(300)}
+    item = prose(rng, 40)
+    toxic = {i: " ".join(prose(rng, 30) + ["zorglo", "zorgla"] + prose(rng, 30)) for i in range(400, 500)}
+    bad = {600: clean[0], 601: clean[1] + " end", 602: " ".join(prose(rng, 20) + item)}
+    odd = {700: None, 701: "", 702: "word"}
+    rows = [(i, t, "en", "ab"[i % 2]) for i, t in (clean | toxic | bad | odd).items()]
+    labels = [(i, int(i in toxic)) for i in (clean | toxic)]
+    for name, table in {"documents": spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"),
+                        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+                        "benchmark": spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+        table.limit(0).write.parquet(f"{tmp_path}/empty/{name}.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "text", "lang", "source", "phase", "slot", "place"]
+    assert sorted(r.doc_id for r in got.collect()) == [*clean, 700, 702]
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_licenses(spark):
     docs = documents(spark, [*ODD, (20, "Intro line\nReleased under the MIT license\nend"), (21, "Licensed under CC BY-NC 4.0."),
                              (22, "the license of a bird is released")])
