@@ -1,95 +1,55 @@
-"""A bucketed, versioned editor-history table that new revisions can be merged into.
-
-Histories need each page's first-edit time to absorb late rows, so the store keeps, per
-user, ``pages`` as ``array<struct<first_ts, page_id>>`` sorted by time, plus a ``heavy``
-flag. A user with more than ``max_pages`` distinct pages is marked heavy and loses the
-list: distinct-page counts only grow, so a heavy user never comes back.
-
-Users are hashed into ``n_buckets`` buckets. A merge pre-aggregates the new revisions to
-one row per (user, page), reads only the buckets holding the touched users, and writes
-those buckets again into a fresh data folder; untouched buckets are not read or copied.
-A version is a small manifest (one row per bucket: its current folder) written after the
-data, so readers always see a complete version, a failed merge leaves the previous one in
-place, and merging the same revisions again gives the same content. The merged state
-equals a full rebuild over every revision seen.
-
-Layout under the store root: ``manifest/v=<n>-<id>/`` and ``data/<n>-<id>/bucket=<b>/``.
+"""Editor histories in a table that new revisions can be merged into.
+
+The table is an ordinary Parquet table that is only appended to, partitioned by a hash of the user. Each
+merge adds one row for every user whose history it changes, and a user's latest row counts. Histories need
+each page's first-edit time to absorb late rows, so a row keeps ``pages`` as
+``array<struct<first_ts, page_id>>`` sorted by time, plus a ``heavy`` flag. A user with more than ``max_pages``
+distinct pages is marked heavy and loses the list: distinct-page counts only grow, so a heavy user never
+comes back.
+
+A merge pre-aggregates the new revisions to one row per (user, page) and reads only the partitions of their
+users. Revisions without any new or earlier first edit, such as those of a repeated merge, add no row. The
+content always equals a full rebuild over every revision seen. One writer at a time is assumed. To shed
+replaced rows, write :func:`read_store` to a new place with :func:`write_rows`.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import editors
-from linkrec.session import filesystem
+from linkrec.session import checkpoint_root, filesystem
 
-STORE_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
-MANIFEST_SCHEMA = "bucket int, n_buckets int, path string"
-#: A merge reads and writes whole buckets; a large bucket is written by several tasks.
+USER_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
 BUCKETS = 64
-_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
-
-
-def _root(root: str) -> str:
-    return root.rstrip("/")
-
-
-def user_bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(n_buckets)).cast("int")
 
 
-def _manifests(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete manifests (folders with a ``_SUCCESS`` marker) by version number.
-
-    Each merge writes its manifest under a fresh name, so a merge that failed while writing
-    it leaves an incomplete folder that is ignored and never reused. One writer at a time
-    is assumed.
-    """
-    fs, p = filesystem(spark, f"{_root(root)}/manifest")
-    if not fs.exists(p):
-        return {}
-    found = {}
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found[int(m.group(1))] = status.getPath().toString()
-    return found
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """All rows ever added, or an empty table."""
+    fs, path = filesystem(spark, root)
+    schema = f"{USER_SCHEMA}, merge bigint, bucket int"
+    return spark.read.schema(schema).parquet(root) if fs.exists(path) else spark.createDataFrame([], schema)
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions, oldest first."""
-    return sorted(_manifests(spark, root))
+def _latest(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("bucket", "user_id").agg(F.max_by(F.struct("heavy", "pages"), "merge").alias("r"))
+    return newest.select("user_id", "r.heavy", "r.pages")
 
 
-def read_manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, str], int | None]:
-    """``(version, {bucket: folder}, n_buckets)`` of the newest version; version 0 when empty.
+def user_bucket():
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(BUCKETS)).cast("int")
 
-    The manifest has at most one row per bucket, so it is read to the driver.
-    """
-    found = _manifests(spark, root)
-    if not found:
-        return 0, {}, None
-    latest = max(found)
-    rows = spark.read.schema(MANIFEST_SCHEMA).json(found[latest]).collect()
-    n = {r.n_buckets for r in rows}
-    return latest, {r.bucket: r.path for r in rows}, (n.pop() if n else None)
 
-
-def _read_buckets(spark: SparkSession, paths) -> DataFrame:
-    paths = list(paths)
-    if not paths:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+def write_rows(users: DataFrame, root: str, merge: int = 1) -> None:
+    """Append ``user_id, heavy, pages`` rows as those of merge number ``merge``."""
+    users.withColumns({"merge": F.lit(merge).cast("bigint"), "bucket": user_bucket()}).hint(
+        "rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(root)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the store, or an empty store."""
-    _, manifest, _ = read_manifest(spark, root)
-    return _read_buckets(spark, manifest.values())
+    """``user_id, heavy, pages``: the latest row of every user."""
+    return _latest(_rows(spark, root))
 
 
 def store_histories(store: DataFrame) -> DataFrame:
@@ -133,38 +93,22 @@ def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = e
 
 
 def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES,
-                     n_buckets: int = BUCKETS, **filter_options) -> int:
-    """Merge raw revisions into the store at ``root``; returns the newest version number.
-
-    Revisions without any new or earlier first edit, such as those of a repeated merge, leave the
-    store and its version as they are.
+                     **filter_options) -> int:
+    """Merge raw revisions into the table at ``root``; returns how many users' histories changed.
 
     ``filter_options`` go to :func:`linkrec.operators.editors.filter_revisions`
-    (``min_date``, ``min_bytes``, ``minor``). ``n_buckets`` applies when the store is
-    created and stays.
+    (``min_date``, ``min_bytes``, ``minor``).
     """
-    root = _root(root)
-    version, manifest, existing = read_manifest(spark, root)
+    checkpoint_root(spark)
     kept = editors.filter_revisions(revisions, distinct=False, **filter_options)
-    n_buckets = existing or n_buckets
-    pairs = editors.first_edits(kept).withColumn("bucket", user_bucket(n_buckets)).persist()
-    try:
-        named = [r.bucket for r in pairs.select("bucket").distinct().collect()]
-        before = _read_buckets(spark, [manifest[b] for b in named if b in manifest])
-        changes = new_first_edits(before, pairs)
-        touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-        if not touched:
-            return version
-        current = _read_buckets(spark, [manifest[b] for b in touched if b in manifest])
-        merged = merge_first_edits(current, changes.drop("bucket"), max_pages)
-        data = f"{root}/data/{version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        merged.withColumn("bucket", user_bucket(n_buckets)).hint("rebalance", "bucket").write.mode(
-            "errorifexists").partitionBy("bucket").parquet(data)
-    finally:
-        pairs.unpersist()
-    for b in touched:
-        manifest[b] = f"{data}/bucket={b}"
-    rows = [(b, n_buckets, path) for b, path in sorted(manifest.items())]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/manifest/v={version + 1:08d}-{uuid.uuid4().hex[:12]}")
-    return version + 1
+    pairs = editors.first_edits(kept).checkpoint()
+    named = [r.bucket for r in pairs.select(user_bucket().alias("bucket")).distinct().collect()]  # at most BUCKETS
+    rows = _rows(spark, root)
+    before = _latest(rows.where(F.col("bucket").isin(named)))
+    changes = new_first_edits(before, pairs).checkpoint()
+    changed = before.join(changes.select("user_id").distinct(), "user_id", "left_semi")
+    merged = merge_first_edits(changed, changes, max_pages).checkpoint()
+    n_changed = merged.count()
+    if n_changed:
+        write_rows(merged, root, (rows.agg(F.max("merge")).first()[0] or 0) + 1)
+    return n_changed

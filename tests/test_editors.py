@@ -59,9 +59,10 @@ def test_upsert_equals_rebuild(spark, revs, tmp_out):
     every = spark.createDataFrame(REVISIONS + new[-1:], SCHEMA)
     rebuilt = hist(editors.edit_histories(editors.filter_revisions(every), 2))
     assert hist(history_store.read_histories_store(spark, store)) == rebuilt == {7: [2, 1]}
-    history_store.upsert_histories(spark, store, spark.createDataFrame(new, SCHEMA), 2)
+    n_rows = spark.read.parquet(store).count()
+    assert history_store.upsert_histories(spark, store, spark.createDataFrame(new, SCHEMA), 2) == 0
     assert hist(history_store.read_histories_store(spark, store)) == rebuilt
-    assert history_store.versions(spark, store) == [1, 2]  # the repeated merge adds none
+    assert spark.read.parquet(store).count() == n_rows  # the repeated merge adds none
     heavy = {r.user_id for r in history_store.read_store(spark, store).where("heavy").collect()}
     assert heavy == {9, 10}
 
@@ -76,16 +77,15 @@ def test_history_job_writes_json_and_counts(spark, revs, tmp_out):
         jobs.edit_history_job(revs, f"{tmp_out}/h")
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_out):
-    store = f"{tmp_out}/bucketed"
-    history_store.upsert_histories(spark, store, spark.createDataFrame(REVISIONS, SCHEMA), 3, n_buckets=64)
-    _, before, n = history_store.read_manifest(spark, store)
+def test_merge_writes_only_changed_users(spark, tmp_out):
+    store = f"{tmp_out}/histories"
+    assert history_store.upsert_histories(spark, store, spark.createDataFrame(REVISIONS, SCHEMA), 3) == 3
     late = [rev(50, 7, "Ann", 9, False, 90, 1451600000)]
-    history_store.upsert_histories(spark, store, spark.createDataFrame(late, SCHEMA), 3, n_buckets=8)
-    version, after, n_after = history_store.read_manifest(spark, store)
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert version == 2 and n == n_after == 64 and len(changed) == 1
-    assert hist(history_store.read_histories_store(spark, store)) == {7: [9, 2, 1], 9: [2, 4], 10: [1, 2, 3]}
+    assert history_store.upsert_histories(spark, store, spark.createDataFrame(late, SCHEMA), 3) == 1
+    want = {7: [9, 2, 1], 9: [2, 4], 10: [1, 2, 3]}
+    assert spark.read.parquet(store).count() == 4 and hist(history_store.read_histories_store(spark, store)) == want
+    history_store.write_rows(history_store.read_store(spark, store), f"{tmp_out}/compact")
+    assert hist(history_store.read_histories_store(spark, f"{tmp_out}/compact")) == want
 
 
 def test_drop_heavy_editors_defaults(revs):
