@@ -98,6 +98,14 @@ def out_rate_histogram(edges: DataFrame, limit: int = 100) -> DataFrame:
     return hist.orderBy(F.desc("out_rate")).limit(limit)
 
 
+def edge_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``src, dst, n_before, n_after``: the pairs of vertices whose number of edges differs between two graphs."""
+    sides = before.select("src", "dst", F.lit(1).alias("x"), F.lit(0).alias("y")).unionByName(
+        after.select("src", "dst", F.lit(0).alias("x"), F.lit(1).alias("y")))
+    counts = sides.groupBy("src", "dst").agg(F.sum("x").alias("n_before"), F.sum("y").alias("n_after"))
+    return counts.where("n_before <> n_after")
+
+
 def number_vertices(vertices: DataFrame) -> DataFrame:
     """``id, node``: the vertices numbered from 0 without gaps, in no particular order.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrec.operators import editors
+from linkrec.operators import activity, editors
 from linkrec.plans import jobs
 from linkrec.session import scratch_path
 from linkrec.sources.histories import read_histories
@@ -159,3 +159,11 @@ def stripped_edit_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histories of the French wiki's editors, with how many titles the lossy title form merges."""
     revs = revisions_table(spark, tables_dir, "fr_revision")
     return editors.title_form_histories(editors.filter_revisions(revs))
+
+
+def editor_period_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that each editor of the third wiki edited in rolling years, answered from stored monthly summaries."""
+    kept = editors.filter_revisions(revisions_table(spark, tables_dir, "fr_revision"), distinct=False)
+    path = scratch_path(spark, "monthly-pages")
+    activity.monthly_pages(kept).write.parquet(path)
+    return activity.rolling_pages(spark.read.parquet(path))

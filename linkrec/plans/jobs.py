@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrec.operators import editors, graph, languages, links, metrics, recommend, sampling
+from linkrec.operators import editors, graph, languages, links, metrics, recommend, sampling, walks
 from linkrec.session import checkpoint_root
 from linkrec.sinks import text as sinks
 from linkrec.sources import sql_dump
@@ -152,6 +152,14 @@ def neighborhood_sampling_job(edges, output: str | None = None, n_samples: int =
     return JobResult(samples, paths)
 
 
+def embedding_walks_job(edges, output: str, n_walks: int = 50, steps: int = 4, seed: int = 42,
+                        spark: SparkSession | None = None, mode: str = "errorifexists") -> JobResult:
+    """Write biased random walks from every vertex, one line of ids per walk, to train embeddings on."""
+    paths = walks.random_walks(_edges(spark, edges), n_walks, steps, seed=seed)
+    sinks.write_walks(paths, output, mode)
+    return JobResult(paths, {"walks": output})
+
+
 # Language mapping ------------------------------------------------------------------------
 
 

@@ -305,3 +305,20 @@ FROM last
 def redirect_final_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article where every redirect's chain ends, with loops and dead ends, for repair."""
     return links.final_targets(redirects_table(spark, tables_dir, "fr_redirect"), pages_table(spark, tables_dir, "fr_page"))
+
+
+_THIRD_WIKI = {"exact": ARTICLE_EDGES_SQL.replace("en_", "fr_"), "stripped": ARTICLE_GRAPH_STRIPPED_SQL.replace("en_", "fr_")}
+LOSSY_GRAPH_AUDIT_JOB_SQL = f"""
+SELECT src, dst, CAST(sum(x) AS BIGINT) AS n_exact, CAST(sum(y) AS BIGINT) AS n_stripped
+FROM (SELECT src, dst, 1 AS x, 0 AS y FROM ({_THIRD_WIKI['exact']})
+      UNION ALL SELECT src, dst, 0, 1 FROM ({_THIRD_WIKI['stripped']}))
+GROUP BY src, dst HAVING sum(x) <> sum(y)
+"""
+
+
+def lossy_graph_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges of the third wiki that stripped titles get wrong, to correct edge lists that were built with them."""
+    exact, stripped = (links.article_graph(
+        pagelinks_table(spark, tables_dir, "fr_pagelink"), pages_table(spark, tables_dir, "fr_page"),
+        redirects_table(spark, tables_dir, "fr_redirect"), mode) for mode in ("exact", "stripped"))
+    return graph.edge_differences(exact, stripped).toDF("src", "dst", "n_exact", "n_stripped")

@@ -9,9 +9,10 @@ from linkrec.sinks.text import (
     write_language_mapping,
     write_revisions_tsv,
     write_samples,
+    write_walks,
 )
 
 __all__ = [
     "write_edge_list", "write_article_topics", "write_language_mapping", "write_histories",
-    "write_revisions_tsv", "write_flat_sitelinks", "write_factors", "write_samples",
+    "write_revisions_tsv", "write_flat_sitelinks", "write_factors", "write_samples", "write_walks",
 ]

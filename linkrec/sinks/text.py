@@ -77,3 +77,8 @@ def write_samples(df: DataFrame, path: str, mode: str = "errorifexists", compres
     """Neighbourhood samples as ``id<TAB>s1 s2 ... s50`` lines."""
     samples = F.array_join(F.transform("samples", lambda x: x.cast("string")), " ")
     _write_lines(df, F.concat_ws("\t", F.col("id").cast("string"), samples), path, mode, compression)
+
+
+def write_walks(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
+    """Random walks as lines of ids, separated by spaces."""
+    _write_lines(df, F.array_join(F.transform("path", lambda x: x.cast("string")), " "), path, mode, compression)
