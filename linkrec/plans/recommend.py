@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrec.operators import editors, metrics, recommend
+from linkrec.operators import coedits, editors, metrics, recommend
 from linkrec.plans import jobs
 from linkrec.plans.editors import EDIT_HISTORY_POSITIONS_SQL, EDIT_HISTORY_SQL
 from linkrec.plans.links import ARTICLE_EDGES_SQL, article_edges
@@ -211,3 +211,21 @@ def linked_article_recommendations(spark: SparkSession, tables_dir: str) -> Data
     kept = editors.filter_revisions(revisions_table(spark, tables_dir), distinct=False)
     pairs = editors.light_first_edits(kept).select("user_id", "page_id")
     return recommend.recommend_linked(pairs, article_edges(spark, tables_dir))
+
+
+ALSO_EDITED_ARTICLES_SQL = f"""
+WITH h AS (SELECT user_id, page_id FROM ({EDIT_HISTORY_POSITIONS_SQL.replace("FROM revision", "FROM fr_revision")})),
+n AS (SELECT page_id, count(*) AS n FROM h GROUP BY page_id),
+p AS (SELECT x.page_id, y.page_id AS similar_id, count(*) AS c FROM h x JOIN h y USING (user_id)
+      WHERE x.page_id <> y.page_id GROUP BY ALL HAVING count(*) >= 2),
+r AS (SELECT p.*, c / sqrt(a.n * b.n) AS similarity, row_number() OVER (PARTITION BY p.page_id
+             ORDER BY c * c // b.n DESC, c * c % b.n / b.n DESC, similar_id) AS position
+      FROM p JOIN n a ON a.page_id = p.page_id JOIN n b ON b.page_id = similar_id)
+SELECT page_id, position, similar_id, c AS n_editors, similarity FROM r WHERE position <= 100
+"""
+
+
+def also_edited_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each article of the third wiki, the 100 articles whose editors are most alike: advice without a model."""
+    kept = editors.filter_revisions(revisions_table(spark, tables_dir, "fr_revision"), distinct=False)
+    return coedits.also_edited(editors.light_first_edits(kept))
