@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrec.operators import coedits, editors, metrics, recommend
+from linkrec.operators import coedits, comparison, editors, metrics, recommend
 from linkrec.plans import jobs
 from linkrec.plans.editors import EDIT_HISTORY_POSITIONS_SQL, EDIT_HISTORY_SQL
 from linkrec.plans.links import ARTICLE_EDGES_SQL, article_edges
@@ -229,3 +229,32 @@ def also_edited_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each article of the third wiki, the 100 articles whose editors are most alike: advice without a model."""
     kept = editors.filter_revisions(revisions_table(spark, tables_dir, "fr_revision"), distinct=False)
     return coedits.also_edited(editors.light_first_edits(kept))
+
+
+POPULAR_AND_LINKED_RATES_SQL = f"""
+WITH h AS (SELECT *, position > 1 AND position = max(position) OVER (PARTITION BY user_id) AS held
+           FROM ({EDIT_HISTORY_POSITIONS_SQL})),
+t AS (SELECT user_id, page_id FROM h WHERE NOT held),
+u AS (SELECT user_id, page_id FROM h WHERE held),
+pop AS (SELECT page_id, count(*) AS n FROM t GROUP BY page_id),
+e AS (SELECT DISTINCT src, dst FROM ({ARTICLE_EDGES_SQL})),
+lists AS (
+    SELECT 'popularity' AS kind, u.user_id, pop.page_id, n FROM u, pop
+    UNION ALL SELECT 'links', user_id, dst, count(*) FROM t SEMI JOIN u USING (user_id) JOIN e ON e.src = t.page_id GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY kind, user_id ORDER BY n DESC, page_id) AS place
+           FROM lists ANTI JOIN t USING (user_id, page_id)),
+found AS (SELECT * FROM placed JOIN u USING (user_id, page_id) WHERE place <= 100)
+SELECT 'hit_rate' AS metric, count(*) AS n_users,
+       (SELECT count(*) FROM found WHERE kind = 'popularity') / count(*) AS popularity,
+       (SELECT count(*) FROM found WHERE kind = 'links') / count(*) AS links FROM u
+UNION ALL
+SELECT 'ndcg_at_100', count(*),
+       (SELECT coalesce(sum(1 / log2(1 + place)), 0) FROM found WHERE kind = 'popularity') / count(*),
+       (SELECT coalesce(sum(1 / log2(1 + place)), 0) FROM found WHERE kind = 'links') / count(*) FROM u
+"""
+
+
+def recommender_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link-based and factor-model recommendations against popular pages on each editor's last page, with bounds."""
+    kept = editors.filter_revisions(revisions_table(spark, tables_dir), distinct=False)
+    return comparison.compare_recommenders(editors.edit_history_positions(kept), article_edges(spark, tables_dir))
