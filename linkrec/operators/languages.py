@@ -22,6 +22,7 @@ from linkrec.functions.titles import (
 )
 from linkrec.operators.links import non_redirect_articles
 from linkrec.operators.similar_sets import character_runs, similar_sets
+from linkrec.operators.skew import frequent_values, split_hot_join
 
 
 def check_site(site: str) -> str:
@@ -131,3 +132,19 @@ def similar_articles(items: DataFrame, pages: DataFrame, site: str, percent: int
     found = similar_sets(*sets, percent)
     return found.join(wanted.withColumnRenamed("id", "left_id"), "left_id").join(
         known.withColumnRenamed("id", "right_id"), "right_id").select("entity_id", "title", "page_id", "similarity").distinct()
+
+
+def carry_histories(positions: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``user_id, page_ids, n_unmapped``: edit histories in terms of the right wiki's articles.
+
+    ``positions`` has ``user_id, page_id, position``; ``mapping`` has ``left_id, right_id`` and may repeat pairs. An
+    article stands where the first page paired with it stood, those of one page in the order of their ids.
+    Editors without a mapped page have no row.
+    """
+    partners = mapping.groupBy(F.col("left_id").alias("page_id")).agg(F.sort_array(F.collect_set("right_id")).alias("right_ids"))
+    met = split_hot_join(positions.select("user_id", "page_id", "position"), partners, "page_id", "left",
+                         frequent_values(positions, "page_id"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("right_ids").isNotNull(), F.struct("position", "right_ids"))))
+    carried = met.groupBy("user_id").agg(F.array_distinct(F.flatten(in_order["right_ids"])).alias("page_ids"),
+                                         F.count_if(F.col("right_ids").isNull()).alias("n_unmapped"))
+    return carried.where(F.size("page_ids") > 0)

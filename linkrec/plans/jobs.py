@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrec.operators import editors, graph, languages, links, metrics, recommend, sampling, walks
+from linkrec.operators import editors, graph, languages, links, metrics, recommend, sampling, topics, walks
 from linkrec.session import checkpoint_root
 from linkrec.sinks import text as sinks
 from linkrec.sources import sql_dump
@@ -23,6 +23,7 @@ from linkrec.sources.edges import read_edge_list
 from linkrec.sources.histories import read_histories
 from linkrec.sources.revisions import read_revision_xml, read_revisions_tsv
 from linkrec.sources.wikidata import read_wikidata_sitelinks
+from linkrec.streaming import edge_store
 
 
 @dataclass
@@ -130,6 +131,25 @@ def labelled_graph_job(edges: DataFrame, pages: DataFrame, topics: DataFrame, ou
     return JobResult(edges.sparkSession.read.parquet(f"{out}/nodes"), {"nodes": f"{out}/nodes", "edges": f"{out}/edges"})
 
 
+def topic_suggestions_job(pages: DataFrame, edges: DataFrame, labels: DataFrame, out: str,
+                          mode: str = "errorifexists") -> JobResult:
+    """Suggest a topic for each unlabelled article from its neighbours' ``labels`` and write ``page_id<TAB>category``
+    lines. The output also tells how many neighbours have the topic, and how many have any."""
+    found = topics.suggest_topics(links.non_redirect_articles(pages), edges, labels).checkpoint()
+    sinks.write_article_topics(found, out, mode)
+    return JobResult(found, {"topics": out})
+
+
+def article_graph_refresh_job(pages: DataFrame, redirects: DataFrame, pagelinks: DataFrame, store: str) -> JobResult:
+    """Bring the article graph stored at ``store`` up to date with newer tables and list the links that changed.
+
+    Output: ``src, dst, n_old, n_new`` for every pair whose number of edges changed. A missing store is an empty one.
+    Only changes are written (:mod:`linkrec.streaming.edge_store`), so a repeated refresh writes nothing.
+    """
+    newer = links.article_graph(pagelinks, pages, redirects)
+    return JobResult(edge_store.refresh(newer, store), {"edges": store})
+
+
 def out_rate_analysis_job(edges, limit: int = 100, spark: SparkSession | None = None) -> JobResult:
     """Vertices per out/in rate for the ``limit`` highest rates, ordered by rate descending."""
     return JobResult(graph.out_rate_histogram(_edges(spark, edges), limit))
@@ -257,6 +277,19 @@ def edit_history_job(revisions: DataFrame, output: str, min_date=editors.DEFAULT
     return JobResult(read_histories(revisions.sparkSession, output), {"histories": output}, counts)
 
 
+def second_wiki_histories_job(revisions: DataFrame, left_pages: DataFrame, right_pages: DataFrame, items: DataFrame,
+                              output: str, left_site: str = "enwiki", right_site: str = "ukwiki",
+                              mode: str = "errorifexists") -> JobResult:
+    """Carry the left wiki's edit histories over to the right wiki's articles and write them as the recommender
+    reads them. The output also has ``n_unmapped``, each editor's pages without a partner."""
+    pairs = languages.title_pairs(items, left_site, right_site)
+    mapping = languages.map_languages(pairs, left_pages, right_pages)
+    positions = editors.edit_history_positions(editors.filter_revisions(revisions, distinct=False))
+    carried = languages.carry_histories(positions, mapping).checkpoint()
+    sinks.write_histories(carried, output, mode)
+    return JobResult(carried, {"histories": output})
+
+
 def edit_history_job_from_tsv(spark: SparkSession, revisions_path: str, output: str, **options) -> JobResult:
     """The edit history job over revision TSV files."""
     return edit_history_job(read_revisions_tsv(spark, revisions_path), output, **options)

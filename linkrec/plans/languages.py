@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrec.functions.titles import is_valid_title
 from linkrec.operators import languages, links
 from linkrec.plans import jobs
-from linkrec.plans.editors import FILTERED_REVISIONS_SQL, HEAVY_EDITORS_SQL
+from linkrec.plans.editors import EDIT_HISTORY_POSITIONS_SQL, FILTERED_REVISIONS_SQL, HEAVY_EDITORS_SQL
 from linkrec.operators import editors
 from linkrec.plans.links import ARTICLE_EDGES_SQL, article_edges
 from linkrec.session import scratch_path
@@ -169,3 +169,19 @@ def title_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likely articles of the third wiki for entity titles that none of its articles carries."""
     return languages.similar_articles(wikidata_table(spark, tables_dir, "fr_item"),
                                       pages_table(spark, tables_dir, "fr_page"), "frwiki")
+
+
+SECOND_WIKI_HISTORIES_JOB_SQL = f"""
+WITH h AS ({EDIT_HISTORY_POSITIONS_SQL}), m AS ({LANGUAGE_MAPPING_SQL}),
+r AS (SELECT user_id, right_id, min(position) AS place FROM h JOIN m ON left_id = page_id GROUP BY ALL),
+u AS (SELECT user_id, count(*) FILTER (page_id NOT IN (SELECT left_id FROM m)) AS n_unmapped FROM h GROUP BY user_id)
+SELECT user_id, list(right_id ORDER BY place, right_id) AS page_ids, any_value(n_unmapped) AS n_unmapped
+FROM r JOIN u USING (user_id) GROUP BY user_id
+"""
+
+
+def second_wiki_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit histories carried over to the second wiki's articles, also written as the recommender reads them."""
+    return jobs.second_wiki_histories_job(
+        revisions_table(spark, tables_dir), pages_table(spark, tables_dir, "en_page"),
+        pages_table(spark, tables_dir, "uk_page"), _items(spark, tables_dir), scratch_path(spark, "second-wiki-histories")).output

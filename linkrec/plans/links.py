@@ -322,3 +322,22 @@ def lossy_graph_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         pagelinks_table(spark, tables_dir, "fr_pagelink"), pages_table(spark, tables_dir, "fr_page"),
         redirects_table(spark, tables_dir, "fr_redirect"), mode) for mode in ("exact", "stripped"))
     return graph.edge_differences(exact, stripped).toDF("src", "dst", "n_exact", "n_stripped")
+
+
+TOPIC_SUGGESTIONS_JOB_SQL = f"""
+WITH t AS (SELECT DISTINCT page_id, category FROM ({ARTICLE_TOPICS_SQL})),
+e AS (SELECT src, dst FROM ({ARTICLE_EDGES_SQL}) WHERE src <> dst),
+n AS (SELECT src AS page_id, dst AS other FROM e UNION SELECT dst, src FROM e),
+w AS (SELECT * FROM n WHERE page_id IN (SELECT page_id FROM en_page WHERE ns = 0 AND is_redirect = 0)
+      AND page_id NOT IN (SELECT page_id FROM t)),
+c AS (SELECT w.page_id, category, count(*) AS n_with FROM w JOIN t ON t.page_id = other GROUP BY ALL),
+a AS (SELECT page_id, count(*) AS n_labelled FROM w WHERE other IN (SELECT page_id FROM t) GROUP BY page_id)
+SELECT page_id, category, n_with, n_labelled FROM c JOIN a USING (page_id)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY n_with DESC, category) = 1
+"""
+
+
+def topic_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A project topic for every unlabelled article with labelled neighbours, also written as text lines."""
+    return jobs.topic_suggestions_job(_pages(spark, tables_dir), article_edges(spark, tables_dir),
+                                      article_topics(spark, tables_dir), scratch_path(spark, "topic-suggestions")).output

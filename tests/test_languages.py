@@ -50,3 +50,13 @@ def test_unmatched_in_stripped_mode(inputs):
     # Гамма х strips to the same key as the article Гамма_(х), so it is matched there.
     got = [r.entity_id for r in languages.unmatched_titles(pairs, right, title_mode="stripped").orderBy("entity_id").collect()]
     assert got == ["Q2"]
+
+
+def test_carried_histories_keep_their_order(spark):
+    positions = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (1, 12, 3), (1, 13, 4), (2, 12, 1), (3, 10, 1)],
+                                      "user_id bigint, page_id bigint, position int")
+    # 10 and 13 share a partner; 11 has two, one of them twice; 12 has none.
+    mapping = spark.createDataFrame([(10, 7), (11, 9), (11, 8), (11, 8), (13, 7), (99, 1)], "left_id bigint, right_id bigint")
+    got = sorted(tuple(r) for r in languages.carry_histories(positions, mapping).collect())
+    assert got == [(1, [7, 8, 9], 1), (3, [7], 0)]
+    assert languages.carry_histories(positions, mapping.where("false")).isEmpty()
