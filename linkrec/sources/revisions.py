@@ -37,6 +37,9 @@ _PAGE = T.StructType([
     T.StructField("redirect", T.StructType([T.StructField("_title", T.StringType())])),
 ])
 
+#: Revisions among which a page header is looked for at a time.
+PORTION = 1 << 14
+
 TSV_COLUMNS = ["user_id", "user_name", "page_id", "page_title", "minor", "comment", "bytes", "ts"]
 
 
@@ -44,8 +47,8 @@ def _page_revisions(spark: SparkSession, path: str) -> DataFrame:
     """``page, r``: every revision with the header of its page.
 
     The text is cut behind each ``</revision>``. A piece that begins a page holds its header, too; the others
-    take the last header before them in their split or, at its start, the last one of the splits before. The
-    parsed pieces are written once to the checkpoint folder.
+    take the last header before them. It is looked for in portions of ``PORTION`` ids and, at the start of one, taken
+    from the portions before, so no task sorts a whole file. The parsed pieces are written once to the checkpoint folder.
     """
     checkpoint_root(spark)
     options = {"ignoreSurroundingSpaces": "false"}
@@ -57,11 +60,12 @@ def _page_revisions(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("at"),
         F.when(F.contains(before, F.lit("<page>")), F.from_xml(header, _PAGE, options)).alias("page"),
         F.from_xml(revision, _REVISION, options).alias("r")).checkpoint()
-    ends = parsed.groupBy("file", "split").agg(F.max(F.when(F.col("page").isNotNull(), F.struct("at", "page")))["page"].alias("page"))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("file", "split", F.last("page", ignorenulls=True).over(earlier).alias("carried"))
-    so_far = Window.partitionBy("file", "split").orderBy("at")
-    return parsed.withColumn("page", F.last("page", ignorenulls=True).over(so_far)).join(carried, ["file", "split"]).select(
+    parsed = parsed.withColumn("portion", F.expr(f"at div {PORTION}"))
+    ends = parsed.groupBy("file", "split", "portion").agg(F.max(F.when(F.col("page").isNotNull(), F.struct("at", "page")))["page"].alias("page"))
+    earlier = Window.partitionBy("file").orderBy("split", "portion").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("file", "split", "portion", F.last("page", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("file", "split", "portion").orderBy("at")
+    return parsed.withColumn("page", F.last("page", ignorenulls=True).over(so_far)).join(carried, ["file", "split", "portion"]).select(
         F.coalesce("page", "carried").alias("page"), "r")
 
 

@@ -122,6 +122,18 @@ def test_one_page_history_is_read_by_several_tasks(spark, tmp_out):
     assert {r.comment for r in rows} == {f"<page> {i} " for i in range(1, 3004)}
 
 
+def test_page_headers_reach_over_portions_of_a_file(spark, tmp_out, monkeypatch):
+    """Made-up pages of 1, 9 and 4 revisions in one compressed file, of which no task looks through more than 2 at a time."""
+    monkeypatch.setattr(revisions, "PORTION", 2)
+    sizes = {1: 1, 2: 9, 3: 4}
+    revision = "<revision><id>{}</id><timestamp>2020-01-01T00:00:00Z</timestamp><contributor><username>u</username><id>5</id></contributor><text bytes=\"9\"/></revision>"
+    pages = [f"<page><title>T{p}</title><ns>0</ns><id>{p}</id>" + "".join(revision.format(100 * p + i) for i in range(n)) + "</page>"
+             for p, n in sizes.items()]
+    path = _write(f"{tmp_out}/portions.xml.gz", "<mediawiki>" + "\n".join(pages) + "</mediawiki>", gz=True)
+    rows = revisions.read_revision_xml(spark, path).collect()
+    assert sorted((r.rev_id, r.page_id, r.page_title) for r in rows) == [(100 * p + i, p, f"T{p}") for p, n in sizes.items() for i in range(n)]
+
+
 def test_tsv_quotes_do_not_swallow_fields(spark, tmp_out):
     path = _write(f"{tmp_out}/r.tsv", '5\tEd\t3\tGamma\tFalse\t"open quote\t90\t1451606400\nNone\tx\t3\tG\tTrue\tNone\tNone\t1\n')
     rows = revisions.read_revisions_tsv(spark, path).orderBy("page_title").collect()
