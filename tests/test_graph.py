@@ -107,6 +107,17 @@ def test_sampling_with_split_hubs_and_repeated_edges(spark):
     assert abs(share_1 - 31 / 70) < 0.06
 
 
+def test_neighbor_lists_hold_every_numbered_edge(spark):
+    """A made-up hub with a repeated edge and a self-loop, its neighbours dealt to lists of four."""
+    e = spark.createDataFrame([(0, i) for i in range(1, 11)] + [(0, 3), (0, 0)], "src bigint, dst bigint")
+    vertices, slots = sampling.numbered_adjacency(e)
+    lists = {(r["at"], r["part"]): list(zip(r["ends"], r["degs"])) for r in sampling.neighbor_lists(vertices, slots, size=4).collect()}
+    degree = {r.v: r.deg for r in vertices.collect()}
+    placed = {(r.v, r.k): r.u for r in slots.collect()} | {(v, 0): v for v in degree}
+    assert {(v, 4 * part + i): u for (v, part), ends in lists.items() for i, (u, _) in enumerate(ends)} == placed
+    assert all(d == degree[u] for ends in lists.values() for u, d in ends) and max(map(len, lists.values())) == 4
+
+
 def test_hub_lookups_do_not_change_samples(spark):
     # A star: vertex 0 touches every edge, so it is a hub at any support.
     edge_list = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59)]
