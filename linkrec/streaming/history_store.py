@@ -7,8 +7,8 @@ each page's first-edit time to absorb late rows, so a row keeps ``pages`` as
 distinct pages is marked heavy and loses the list: distinct-page counts only grow, so a heavy user never
 comes back.
 
-A merge pre-aggregates the new revisions to one row per (user, page) and reads only the partitions of their
-users. Revisions without any new or earlier first edit, such as those of a repeated merge, add no row. The
+A merge reduces the new revisions to one row per (user, page) and then to one per user, as in the table, and
+reads only the partitions of their users. Each user's two rows then meet in a single join. Revisions without any new or earlier first edit, such as those of a repeated merge, add no row. The
 content always equals a full rebuild over every revision seen. One writer at a time is assumed. To shed
 replaced rows, write :func:`read_store` to a new place with :func:`write_rows`.
 """
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrec.operators import editors
+from linkrec.operators.skew import frequent_values, split_hot_join
 from linkrec.session import checkpoint_root, filesystem
 
-USER_SCHEMA = "user_id bigint, heavy boolean, pages array<struct<first_ts: timestamp, page_id: bigint>>"
+PAGES = "array<struct<first_ts: timestamp, page_id: bigint>>"
+USER_SCHEMA = f"user_id bigint, heavy boolean, pages {PAGES}"
 BUCKETS = 64
 
 
@@ -33,7 +35,7 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("bucket", "user_id").agg(F.max_by(F.struct("heavy", "pages"), "merge").alias("r"))
+    newest = rows.groupBy("user_id").agg(F.max_by(F.struct("heavy", "pages"), "merge").alias("r"))
     return newest.select("user_id", "r.heavy", "r.pages")
 
 
@@ -61,35 +63,31 @@ def read_histories_store(spark: SparkSession, root: str) -> DataFrame:
     return store_histories(read_store(spark, root))
 
 
-def new_first_edits(store: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` that would change the store: new pages, or earlier first edits, of users who
-    are not heavy."""
-    known = store.where(~F.col("heavy")).select("user_id", F.inline("pages")).withColumnRenamed("first_ts", "known_ts")
-    light = pairs.join(store.where("heavy").select("user_id"), "user_id", "left_anti")
-    return light.join(known, ["user_id", "page_id"], "left").where(
-        "known_ts IS NULL OR first_ts < known_ts").select(pairs.columns)
-
-
-def merge_first_edits(store: DataFrame, new_pairs: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES) -> DataFrame:
-    """The store after adding first edits ``user_id, page_id, first_ts`` (any number per pair)."""
-    heavy_before = store.where(F.col("heavy")).select("user_id")
-    new_pairs = new_pairs.join(heavy_before, "user_id", "left_anti")
-    touched = new_pairs.select("user_id").distinct()
-    old_pairs = (
-        store.where(~F.col("heavy")).join(touched, "user_id", "left_semi")
-        .select("user_id", F.inline("pages")).select("user_id", "page_id", "first_ts")
-    )
-    merged = old_pairs.unionByName(new_pairs.select("user_id", "page_id", "first_ts")).groupBy(
-        "user_id", "page_id").agg(F.min("first_ts").alias("first_ts"))
-    counts = editors.pages_per_user(merged)
-    heavy_now = counts.where(F.col("n_pages") > max_pages).select("user_id")
-    light = editors.drop_heavy_editors(merged, heavy_now)
-    updated = light.groupBy("user_id").agg(
-        F.lit(False).alias("heavy"), F.sort_array(F.collect_list(F.struct("first_ts", "page_id"))).alias("pages"))
-    marked = heavy_now.select("user_id", F.lit(True).alias("heavy"),
-                              F.array().cast("array<struct<first_ts: timestamp, page_id: bigint>>").alias("pages"))
-    untouched = store.join(touched, "user_id", "left_anti")
-    return untouched.unionByName(updated).unionByName(marked)
+def batch_histories(pairs: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES) -> DataFrame:
+    """``user_id, heavy, pages``: the store that the first edits ``user_id, page_id, first_ts`` alone would give."""
+    heavy = editors.pages_per_user(pairs).where(F.col("n_pages") > max_pages).select("user_id").checkpoint()
+    light = split_hot_join(pairs, heavy, "user_id", "left_anti", frequent_values(pairs, "user_id"))
+    listed = light.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("first_ts", "page_id"))).alias("pages"))
+    return listed.select("user_id", F.lit(False).alias("heavy"), "pages").unionByName(
+        heavy.select("user_id", F.lit(True).alias("heavy"), F.array().cast(PAGES).alias("pages")))
+
+
+def merged_histories(store: DataFrame, batch: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES) -> DataFrame:
+    """``user_id, heavy, pages, changed``: the users of ``batch`` after it is merged into ``store``, without those
+    who were heavy before.
+
+    Both have one row per user with at most ``max_pages`` pages, so the lists are merged within a row.
+    """
+    old = store.select("user_id", F.col("heavy").alias("was_heavy"), F.col("pages").alias("before"))
+    by_page = F.sort_array(F.transform(F.concat(F.coalesce("before", F.array().cast(PAGES)), "pages"),
+                                       lambda x: F.struct(x["page_id"], x["first_ts"])))
+    both = batch.join(old, "user_id", "left").where("was_heavy IS NOT TRUE").withColumn("by_page", by_page)
+    first = F.filter("by_page", lambda x, i: (i == 0) | ~F.get("by_page", i - 1)["page_id"].eqNullSafe(x["page_id"]))
+    merged = both.withColumn("pages", F.sort_array(F.transform(first, lambda x: F.struct(x["first_ts"], x["page_id"]))))
+    heavy = F.col("heavy") | (F.size("pages") > max_pages)
+    return merged.select(
+        "user_id", heavy.alias("heavy"), F.when(heavy, F.array().cast(PAGES)).otherwise(F.col("pages")).alias("pages"),
+        (heavy | ~F.col("pages").eqNullSafe(F.col("before"))).alias("changed"))
 
 
 def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_pages: int = editors.DEFAULT_MAX_PAGES,
@@ -105,9 +103,9 @@ def upsert_histories(spark: SparkSession, root: str, revisions: DataFrame, max_p
     named = [r.bucket for r in pairs.select(user_bucket().alias("bucket")).distinct().collect()]  # at most BUCKETS
     rows = _rows(spark, root)
     before = _latest(rows.where(F.col("bucket").isin(named)))
-    changes = new_first_edits(before, pairs).checkpoint()
-    changed = before.join(changes.select("user_id").distinct(), "user_id", "left_semi")
-    merged = merge_first_edits(changed, changes, max_pages).checkpoint()
+    # Written before they are filtered: a filter would move below the columns it tests and merge the lists again.
+    merged = merged_histories(before, batch_histories(pairs, max_pages), max_pages).checkpoint()
+    merged = merged.where("changed").drop("changed")
     n_changed = merged.count()
     if n_changed:
         write_rows(merged, root, (rows.agg(F.max("merge")).first()[0] or 0) + 1)

@@ -4,7 +4,7 @@ from linkrec.operators import editors
 from linkrec.plans import jobs
 from linkrec.sources.histories import read_histories
 from linkrec.streaming import history_store
-from tests.revision_rows import REVISIONS, SCHEMA, rev
+from tests.revision_rows import REVISIONS, SCHEMA, rev, ts
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,23 @@ def test_merge_writes_only_changed_users(spark, tmp_out):
     assert hist(history_store.read_histories_store(spark, f"{tmp_out}/compact")) == want
 
 
+def test_stored_and_new_histories_meet_in_one_join(spark, capsys):
+    """Every sort of a task holds memory of its own, so the number of joins decides how much a merge takes."""
+    at = lambda *pages: [(ts(1451606400 + when), page) for when, page in pages]
+    store = spark.createDataFrame([(1, False, at((5, 10), (6, 11))), (2, True, []), (3, False, at((5, 10))), (4, False, at((1, 1)))],
+                                  history_store.USER_SCHEMA)
+    pairs = [(1, 11, 1), (1, 10, 9), (2, 12, 1), (3, 11, 1), (3, 12, 2), (3, None, 3), (5, 7, 2), (5, None, 1), *((6, i, i) for i in range(4))]
+    pairs = spark.createDataFrame([(u, p, ts(1451606400 + when)) for u, p, when in pairs], "user_id bigint, page_id bigint, first_ts timestamp")
+    merged = history_store.merged_histories(store, history_store.batch_histories(pairs, 3).checkpoint(), 3)
+    assert {r.user_id: (r.heavy, [p.page_id for p in r.pages], r.changed) for r in merged.collect()} == {
+        1: (False, [11, 10], True), 3: (True, [], True), 5: (False, [None, 7], True), 6: (True, [], True)}
+    again = history_store.merged_histories(merged.select("user_id", "heavy", "pages"), merged.select("user_id", "heavy", "pages"), 3)
+    assert {(r.user_id, r.changed) for r in again.collect()} == {(1, False), (5, False)}
+    capsys.readouterr()
+    merged.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Join ") == 1
+
+
 def test_drop_heavy_editors_defaults(revs):
     kept = editors.filter_revisions(revs)
     assert sorted({r.user_id for r in editors.drop_heavy_editors(kept, max_pages=2).collect()}) == [7, 9]
