@@ -8,6 +8,10 @@ files are split; each gzip file is read by one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,8 +51,9 @@ def _page_revisions(spark: SparkSession, path: str) -> DataFrame:
     """``page, r``: every revision with the header of its page.
 
     The text is cut behind each ``</revision>``. A piece that begins a page holds its header, too; the others
-    take the last header before them. It is looked for in portions of ``PORTION`` ids and, at the start of one, taken
-    from the portions before, so no task sorts a whole file. The parsed pieces are written once to the checkpoint folder.
+    take the last header before them. Each task passes headers on in file order as it reads, so revisions are neither
+    sorted nor moved; only the last header of each split is looked up for the splits after it. The parsed pieces are
+    written once to the checkpoint folder.
     """
     checkpoint_root(spark)
     options = {"ignoreSurroundingSpaces": "false"}
@@ -60,13 +65,30 @@ def _page_revisions(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("at"),
         F.when(F.contains(before, F.lit("<page>")), F.from_xml(header, _PAGE, options)).alias("page"),
         F.from_xml(revision, _REVISION, options).alias("r")).checkpoint()
-    parsed = parsed.withColumn("portion", F.expr(f"at div {PORTION}"))
-    ends = parsed.groupBy("file", "split", "portion").agg(F.max(F.when(F.col("page").isNotNull(), F.struct("at", "page")))["page"].alias("page"))
-    earlier = Window.partitionBy("file").orderBy("split", "portion").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("file", "split", "portion", F.last("page", ignorenulls=True).over(earlier).alias("carried"))
-    so_far = Window.partitionBy("file", "split", "portion").orderBy("at")
-    return parsed.withColumn("page", F.last("page", ignorenulls=True).over(so_far)).join(carried, ["file", "split", "portion"]).select(
-        F.coalesce("page", "carried").alias("page"), "r")
+    ends = parsed.groupBy("file", "split").agg(
+        F.min("at").alias("at"), F.max(F.when(F.col("page").isNotNull(), F.struct("at", "page")))["page"].alias("page"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("at", F.struct(F.last("page", ignorenulls=True).over(earlier).alias("page")).alias("carried")).checkpoint()
+    known = F.when(F.col("page").isNotNull(), F.struct("page")).otherwise(F.col("carried"))
+    return parsed.join(F.broadcast(carried), "at", "left").select(known.alias("header"), "r").mapInArrow(
+        _pass_headers_on(PORTION), T.StructType([T.StructField("page", _PAGE), T.StructField("r", _REVISION)]))
+
+
+def _pass_headers_on(portion: int):
+    """A function that gives each row the last header at or before it, ``portion`` rows at a time."""
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for whole in batches:
+            for start in range(0, len(whole), portion):
+                batch = whole.slice(start, portion)
+                header = batch.column("header")
+                header = pa.concat_arrays([pa.nulls(1, header.type) if last is None else last, header])
+                known = header.is_valid().to_numpy(zero_copy_only=False)
+                header = header.take(pa.array(np.maximum.accumulate(np.where(known, np.arange(len(header)), 0))))
+                last = header.slice(len(header) - 1)
+                yield pa.RecordBatch.from_arrays([header.slice(1).field("page"), batch.column("r")], ["page", "r"])
+
+    return pass_on
 
 
 def read_revision_xml(spark: SparkSession, path: str) -> DataFrame:

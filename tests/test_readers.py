@@ -134,6 +134,15 @@ def test_page_headers_reach_over_portions_of_a_file(spark, tmp_out, monkeypatch)
     assert sorted((r.rev_id, r.page_id, r.page_title) for r in rows) == [(100 * p + i, p, f"T{p}") for p, n in sizes.items() for i in range(n)]
 
 
+def test_history_is_read_without_sorting_revisions(spark, tmp_out, capsys):
+    path = _write(f"{tmp_out}/h.xml", HISTORY_XML)
+    revs = revisions.read_revision_xml(spark, path)
+    capsys.readouterr()
+    revs.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "hashpartitioning" not in plan and revs.count() > 0
+
+
 def test_tsv_quotes_do_not_swallow_fields(spark, tmp_out):
     path = _write(f"{tmp_out}/r.tsv", '5\tEd\t3\tGamma\tFalse\t"open quote\t90\t1451606400\nNone\tx\t3\tG\tTrue\tNone\tNone\t1\n')
     rows = revisions.read_revisions_tsv(spark, path).orderBy("page_title").collect()
