@@ -19,8 +19,8 @@ from linkrec.session import checkpoint_root
 
 FIRST_BLOCK = 1 << 12
 LARGEST_BLOCK = 1 << 16
-#: Scores that a task computes at a time.
-SCORES = 1 << 23
+#: Scores that a task computes at a time; each takes about 16 bytes while the best are picked.
+SCORES = 1 << 20
 #: Room for rounding in single precision when lengths are compared with scores.
 SLACK = 1e-5
 

@@ -1,8 +1,12 @@
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linkrec.operators import recommend
+from linkrec.operators import inner_products, recommend
 from linkrec.operators.inner_products import top_inner_products
 from linkrec.plans import jobs
 from linkrec.sinks.text import write_histories
@@ -138,3 +142,26 @@ def test_linked_pages_are_ranked_by_linking_pages(spark):
     edges = spark.createDataFrame([(10, 20), (10, 20), (11, 20), (10, 19), (11, 10), (10, 21), (12, 12)], "src bigint, dst bigint")
     got = sorted(tuple(r) for r in recommend.recommend_linked(pairs, edges, 2).collect())
     assert got == [(1, 1, 20, 2), (1, 2, 19, 1)]
+
+
+def test_scores_take_little_memory():
+    """However many queries and items meet in a task, only some of the scores are held at a time."""
+    n_items, n_queries = inner_products.LARGEST_BLOCK, 300
+    draw = np.random.default_rng(3)
+    ids, items = np.arange(n_items), draw.random((n_items, 4), np.float32)
+    context = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
+    queries = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=context), mapInArrow=lambda function, schema: function)
+    mine = draw.random((n_queries, 4), np.float32)
+    none = [[]] * n_queries
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(n_queries)), pa.array(mine.tolist(), pa.list_(pa.float32())), pa.array(none, pa.list_(pa.int64())),
+         pa.array(none, pa.list_(pa.int64())), pa.array(none, pa.list_(pa.float32()))], ["id", "features", "exclude", "items", "scores"])
+    tracemalloc.start()
+    try:
+        met = list(inner_products._meet_block(queries, ids, items, -1.0, 5)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = [row for part in met for row in part.column("items").to_pylist()]
+    assert found == np.argsort(-(mine @ items.T), axis=1, kind="stable")[:, :5].tolist()
+    assert most < 50e6
