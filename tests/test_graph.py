@@ -118,6 +118,13 @@ def test_neighbor_lists_hold_every_numbered_edge(spark):
     assert all(d == degree[u] for ends in lists.values() for u, d in ends) and max(map(len, lists.values())) == 4
 
 
+def test_every_list_of_neighbours_has_its_vertex_degree(spark):
+    """A made-up hub whose ten edges fill three lists of four; the first round needs no other table."""
+    e = spark.createDataFrame([(0, i) for i in range(1, 11)], "src bigint, dst bigint")
+    lists = sampling.neighbor_lists(*sampling.numbered_adjacency(e), size=4).collect()
+    assert Counter((r["at"], r["deg"]) for r in lists) == {(0, 10): 3, **{(i, 1): 1 for i in range(1, 11)}}
+
+
 def test_hub_lookups_do_not_change_samples(spark):
     # A star: vertex 0 touches every edge, so it is a hub at any support.
     edge_list = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59)]
