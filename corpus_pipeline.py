@@ -1,7 +1,8 @@
 """From raw documents to a training mixture: each stage reads what the one before has written.
 
 ``STAGES`` lists the stages in order. A stage takes the session, the documents and the folder of
-the other tables, and returns the documents it keeps; the last one adds their training order.
+the other tables, and returns the documents it keeps; the last one adds their training order. Stages that read
+texts in Python make the session hand them over in smaller batches.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from linkrec.llm import decontaminate, exact_dedup, mixing, near_dedup, toxicity
 from linkrec.llm.queries import toxicity_model
 from linkrec.llm.rows import unused
-from linkrec.session import scratch_path
+from linkrec.session import limit_batches, scratch_path
 from linkrec.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` does not reject; empty and null texts stay."""
+    limit_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, docs, tables_dir))
 
 
@@ -28,11 +30,13 @@ def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates; texts without words stay."""
+    limit_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not repeat passages of ``benchmark``; all if that is empty."""
+    limit_batches(spark)
     return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
